@@ -25,3 +25,15 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     normalized = F.regexp_replace(F.trim(_col(text)), "T", " ")
     return F.try_to_timestamp(F.concat(normalized, F.lit(" +0000")),
                               F.lit("yyyy-MM-dd HH:mm:ss Z"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Hour of day (0-23) of a timestamp in UTC."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.floor(F.pmod(seconds, F.lit(86_400)) / 3_600).cast("int")
+
+
+def seconds_between(later: Column | str, earlier: Column | str) -> Column:
+    """Whole seconds from ``earlier`` to ``later``, rounded down."""
+    micros = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
+    return F.floor(micros / F.lit(1_000_000)).cast("bigint")

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     # Timestamps are stored and compared as UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Large streaming state (seen payloads, open days) lives in RocksDB, not the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
