@@ -8,7 +8,8 @@ from refinery.sources.tables import TableStore
 
 
 def append_absent(store: TableStore, rows: DataFrame, table: str, key: str,
-                  partition_by: str | list[str] | None = None) -> DataFrame:
+                  partition_by: str | list[str] | None = None,
+                  register: bool = True) -> DataFrame:
     """Append the rows whose ``key`` the table does not hold yet; return them.
 
     The increment is first written as its own version in the store (which cuts the
@@ -16,7 +17,9 @@ def append_absent(store: TableStore, rows: DataFrame, table: str, key: str,
     anywhere in between finds the already appended keys and adds nothing twice.
     """
     if store.exists(table):
-        rows = rows.join(store.read(table).select(key), on=key, how="left_anti")
+        columns = rows.columns
+        rows = (rows.join(store.read(table).select(key), on=key, how="left_anti")
+                .select(*columns))
     increment = store.write_version(rows, f"{table}_increment", register=False)
-    store.append(increment, table, partition_by=partition_by)
+    store.append(increment, table, partition_by=partition_by, register=register)
     return increment

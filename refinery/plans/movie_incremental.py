@@ -9,7 +9,7 @@ a restart after a crash adds nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.time import utc_date
@@ -59,42 +59,53 @@ def movie_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the incremental run once per UTC load day of new rows, in order.
-
-    Run D sees only the new rows loaded on day D. It appends the payloads that
-    neither an earlier run nor the loaded rows put into silver, and records its
-    marks in the status log before run D+1 starts. Counts are observed on the
-    append itself. The final bronze version applies the status log in one merge.
+    """Replay the incremental run once per UTC load day of new rows, in date order.
+
+    Run D sees only the new rows loaded on day D and appends the candidate
+    payloads (runtime present) that neither an earlier run nor the loaded rows put
+    into silver. So run D appends exactly the payloads whose *first* candidate day
+    is D and that were never loaded. That fixed point is computed for all runs in
+    one pass (a partial aggregate per payload), instead of one driver-side job per
+    day that would rescan silver every time: each run's rows are written to the
+    silver partition of its day, and each run's marks to the status log partition
+    of its day, as the sequential runs would have left them.
     """
     store = TableStore.for_run(spark, "movie_batch_replay")
     bronze = load_table(spark, tables_dir, BRONZE)
-    seed_silver(store, bronze)
-    new = new_movies(bronze).withColumn("_day", utc_date("ingesttime"))
-    # One row per load day: the run list is bounded by the calendar, not the data.
-    days = [r[0] for r in new.select("_day").distinct().orderBy("_day").collect()]
-    reports = []
-    for day in days:
-        todays = new.where(F.col("_day") == F.lit(day)).drop("_day")
-        rows_obs, cand_obs, done_obs = (Observation(f"rows_{day}"), Observation(f"cand_{day}"),
-                                        Observation(f"done_{day}"))
-        observed = todays.observe(rows_obs, F.count(F.lit(1)).alias("n"),
-                                  F.count_if(field("RunTime").isNull()).alias("unrouted"))
-        candidates = increment_rows(observed).observe(cand_obs, F.count(F.lit(1)).alias("n"))
-        existing = store.read(SILVER).select(PAYLOAD)
-        appended = (candidates.join(existing, on=PAYLOAD, how="left_anti")
-                    .observe(done_obs, F.count(F.lit(1)).alias("n")))
-        store.append(appended, SILVER, register=False)
-        marks = (todays.where(field("RunTime").isNotNull())
-                 .select(PAYLOAD, F.lit(LOADED).alias("new_status"), F.lit(day).alias("run_date"))
-                 .dropDuplicates([PAYLOAD]))
-        store.append(marks, STATUS_LOG, register=False)
-        n_rows, n_cand, n_done = rows_obs.get, cand_obs.get["n"], done_obs.get["n"]
-        reports.append((day, n_rows["n"], n_done, n_cand - n_done, n_rows["unrouted"]))
-    if days:
-        log = store.read(STATUS_LOG).select(PAYLOAD, "new_status").dropDuplicates([PAYLOAD])
-        store.write_version(merge_status(bronze, log, PAYLOAD), BRONZE)
-    schema = "run_date date, new_rows bigint, appended bigint, skipped bigint, left_new bigint"
-    return spark.createDataFrame(reports, schema)
+    seed = typed_movies(distinct_payloads(with_status(bronze, LOADED)))
+    store.append(seed.withColumn("run_date", F.lit(None).cast("date")), SILVER,
+                 partition_by="run_date", register=False)
+    new = new_movies(bronze).withColumn("run_date", utc_date("ingesttime"))
+    candidates = new.where(field("RunTime").isNotNull()).select(PAYLOAD, "run_date")
+    first_run = candidates.groupBy(PAYLOAD).agg(F.min("run_date").alias("run_date"))
+    loaded = with_status(bronze, LOADED).select(PAYLOAD)
+    appended = first_run.join(loaded, on=PAYLOAD, how="left_anti")
+    rows = typed_movies(appended, runtime=repaired_runtime(), keep=["run_date"])
+    store.append(rows, SILVER, partition_by="run_date", register=False)
+    marks = (candidates.dropDuplicates([PAYLOAD, "run_date"])
+             .select(PAYLOAD, F.lit(LOADED).alias("new_status"), "run_date"))
+    store.append(marks, STATUS_LOG, register=False)
+    log = store.read(STATUS_LOG).select(PAYLOAD, "new_status")
+    store.write_version(merge_status(bronze, log, PAYLOAD), BRONZE)
+    return replay_report(new, store.read(SILVER))
+
+
+def replay_report(new: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per run day: new rows, appended and skipped candidates, rows left new."""
+    inputs = new.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("new_rows"),
+        F.count_if(field("RunTime").isNull()).alias("left_new"))
+    candidates = (new.where(field("RunTime").isNotNull()).select("run_date", PAYLOAD)
+                  .dropDuplicates().groupBy("run_date").agg(F.count(F.lit(1)).alias("_cand")))
+    appended = (silver.where(F.col("run_date").isNotNull()).groupBy("run_date")
+                .agg(F.count(F.lit(1)).alias("appended")))
+    return (inputs.join(candidates, "run_date", "left").join(appended, "run_date", "left")
+            .select("run_date", "new_rows",
+                    F.coalesce("appended", F.lit(0)).cast("bigint").alias("appended"),
+                    (F.coalesce("_cand", F.lit(0)) - F.coalesce("appended", F.lit(0)))
+                    .cast("bigint").alias("skipped"),
+                    F.col("left_new").cast("bigint").alias("left_new"))
+            .orderBy("run_date"))
 
 
 def _fingerprint(df: DataFrame) -> DataFrame:
@@ -118,6 +129,7 @@ def movie_silver_rerun_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = []
     for table, before, after in (("movie_silver", silver_before, second.silver),
                                  ("movie_bronze", bronze_before, second.final)):
+        after = after.select(*before.columns)
         b, a = _fingerprint(before).first(), _fingerprint(after).first()
         removed = before.exceptAll(after).count()
         added = after.exceptAll(before).count()

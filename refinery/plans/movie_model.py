@@ -32,12 +32,14 @@ def new_movies(bronze: DataFrame) -> DataFrame:
     return with_status(bronze, NEW)
 
 
-def typed_movies(df: DataFrame, runtime: Column | None = None) -> DataFrame:
+def typed_movies(df: DataFrame, runtime: Column | None = None,
+                 keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Typed silver columns beside the payload.
 
     Id becomes INT (NULL outside 32 bits); Budget and Revenue are truncated toward
     zero to BIGINT, because money above 2^31 exists and a 32-bit cast would corrupt
-    it; RunTime INT; Price FLOAT. ``runtime`` overrides the RunTime expression.
+    it; RunTime INT; Price FLOAT. ``runtime`` overrides the RunTime expression;
+    ``keep`` names extra columns to carry after the payload.
     """
     rt = int32_or_null(field("RunTime")) if runtime is None else runtime
     return df.select(
@@ -49,6 +51,7 @@ def typed_movies(df: DataFrame, runtime: Column | None = None) -> DataFrame:
         rt.alias("RunTime"),
         field("Price").try_cast("float").alias("Price"),
         F.col(PAYLOAD),
+        *keep,
     )
 
 

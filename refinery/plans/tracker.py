@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.time import utc_date
@@ -20,9 +20,11 @@ from refinery.plans.incremental import append_absent
 from refinery.plans.tracker_model import (
     SILVER_COLUMNS,
     VALUE,
+    clean_rule,
     event_outcome,
     mark_events,
     parsed_events,
+    silver_columns,
     to_quarantine,
     to_silver,
     user_device,
@@ -35,6 +37,7 @@ RAW = "tracker_raw"
 SILVER = "tracker_silver"
 QUARANTINE = "tracker_quarantine"
 PARTITION = "p_eventdate"
+LOAD_PARTITION = "p_ingestdate"
 DEFAULT_SOURCE = "feed.steptrack.example"
 RAW_SCHEMA = "value STRING, source_file STRING"
 
@@ -75,7 +78,8 @@ def tracker_bronze_ingest(spark: SparkSession, tables_dir: str, source: str = DE
 def tracker_bronze_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze after validation, written as a new version."""
     store = TableStore.for_run(spark, "tracker_bronze_status")
-    return store.write_version(mark_events(load_table(spark, tables_dir, BRONZE)), BRONZE)
+    return store.write_version(mark_events(load_table(spark, tables_dir, BRONZE)), BRONZE,
+                               partition_by=LOAD_PARTITION)
 
 
 def tracker_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,9 +87,9 @@ def tracker_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "tracker_silver")
     bronze = load_table(spark, tables_dir, BRONZE)
     parsed = parsed_events(with_status(bronze, NEW))
-    silver = store.append(to_silver(parsed), SILVER, partition_by=PARTITION)
-    store.append(to_quarantine(parsed), QUARANTINE, partition_by=PARTITION)
-    store.write_version(mark_events(bronze), BRONZE)
+    silver = store.append(to_silver(parsed), SILVER, partition_by=PARTITION, register=False)
+    store.append(to_quarantine(parsed), QUARANTINE, partition_by=PARTITION, register=False)
+    store.write_version(mark_events(bronze), BRONZE, partition_by=LOAD_PARTITION)
     return silver.select(*SILVER_COLUMNS)
 
 
@@ -94,9 +98,10 @@ def tracker_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "tracker_quarantine")
     bronze = load_table(spark, tables_dir, BRONZE)
     quarantine = store.append(to_quarantine(parsed_events(with_status(bronze, NEW))),
-                              QUARANTINE, partition_by=PARTITION)
+                              QUARANTINE, partition_by=PARTITION, register=False)
     marks = quarantine.select(VALUE, F.lit(QUARANTINED).alias("new_status"))
-    store.write_version(merge_status(bronze, marks, VALUE), BRONZE)
+    store.write_version(merge_status(bronze, marks, VALUE), BRONZE,
+                        partition_by=LOAD_PARTITION)
     return quarantine.select(*SILVER_COLUMNS)
 
 
@@ -106,19 +111,20 @@ def tracker_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = load_table(spark, tables_dir, BRONZE)
     users = load_table(spark, tables_dir, USERS)
     repaired = repair_events(with_status(bronze, QUARANTINED), users)
-    return store.append(repaired, SILVER, partition_by=PARTITION).select(*SILVER_COLUMNS)
+    return store.append(repaired, SILVER, partition_by=PARTITION, register=False).select(*SILVER_COLUMNS)
 
 
 def run_tracker_job(store: TableStore, bronze: DataFrame, users: DataFrame) -> DataFrame:
     """Full run: silver of clean events, marks, repairs appended, repaired marked."""
     parsed = parsed_events(with_status(bronze, NEW))
-    store.append(to_silver(parsed), SILVER, partition_by=PARTITION)
-    marked = store.write_version(mark_events(bronze), BRONZE)
+    store.append(to_silver(parsed), SILVER, partition_by=PARTITION, register=False)
+    marked = store.write_version(mark_events(bronze), BRONZE, partition_by=LOAD_PARTITION)
     repaired = repair_events(with_status(marked, QUARANTINED), users)
     repaired = store.write_version(repaired, "tracker_repaired", register=False)
-    store.append(repaired, SILVER, partition_by=PARTITION)
+    store.append(repaired, SILVER, partition_by=PARTITION, register=False)
     done = repaired.select(VALUE, F.lit(LOADED).alias("new_status"))
-    store.write_version(merge_status(marked, done, VALUE), BRONZE)
+    store.write_version(merge_status(marked, done, VALUE), BRONZE,
+                        partition_by=LOAD_PARTITION)
     return store.read(SILVER).select(*SILVER_COLUMNS)
 
 
@@ -139,55 +145,62 @@ def tracker_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "tracker_incremental_run")
     bronze = load_table(spark, tables_dir, BRONZE)
     store.append(to_silver(parsed_events(with_status(bronze, LOADED))), SILVER,
-                 partition_by=PARTITION)
+                 partition_by=PARTITION, register=False)
     appended = append_absent(store, to_silver(parsed_events(with_status(bronze, NEW))),
-                             SILVER, VALUE, partition_by=PARTITION)
-    store.write_version(mark_events(bronze), BRONZE)
+                             SILVER, VALUE, partition_by=PARTITION, register=False)
+    store.write_version(mark_events(bronze), BRONZE, partition_by=LOAD_PARTITION)
     return appended.select(*SILVER_COLUMNS)
 
 
+def replay_report(new: DataFrame, users: DataFrame) -> DataFrame:
+    """Per load date of new rows: new, clean, quarantined and repaired row counts.
+
+    Repaired rows are (quarantined row, user row) pairs with an exactly equal user
+    id; users are reduced to a count per user id before the join.
+    """
+    parsed = parsed_events(new)
+    per_user = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("_pairs"))
+    joined = parsed.join(per_user, F.col("_device") == F.col("user_id"), "left")
+    clean = clean_rule()
+    return joined.groupBy(F.col("p_ingestdate").alias("run_date")).agg(
+        F.count(F.lit(1)).alias("new_rows"),
+        F.count_if(clean).alias("clean_rows"),
+        F.count_if(~clean).alias("quarantined_rows"),
+        F.coalesce(F.sum(F.when(~clean, F.col("_pairs"))), F.lit(0)).cast("bigint")
+        .alias("repaired_rows"))
+
+
 def tracker_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the bronze-to-silver run once per load date of new rows, in order.
 
-    Each run sees only its day's new rows (a filter on the load-date column, pushed
-    to the scan), appends its clean and repaired rows to silver and its quarantined
-    rows to the quarantine table, and records its marks in the status log before
-    the next run starts. Run counts are observed on those writes, not recounted.
-    The final bronze version applies the whole status log in one merge.
+    Run D sees only the new rows loaded on day D; what it writes depends on those
+    rows and the user lookup alone. All runs are therefore computed in one pass:
+    clean and repaired rows go to silver, the rest to quarantine, and each run's
+    marks to the status-log partition of its day. The final bronze applies the log
+    with the latest run winning for an event re-sent on several days, exactly as
+    sequential runs would leave it, without one driver-side job per day.
     """
     store = TableStore.for_run(spark, "tracker_batch_replay")
     bronze = load_table(spark, tables_dir, BRONZE)
     users = load_table(spark, tables_dir, USERS)
-    lookup = users.select("user_id", user_device(users).alias("device_int"))
     new = with_status(bronze, NEW)
-    # One row per load day: the run list is bounded by the calendar, not the data.
-    days = [r[0] for r in new.select("p_ingestdate").distinct().orderBy("p_ingestdate").collect()]
-    reports = []
-    for day in days:
-        parsed = parsed_events(new.where(F.col("p_ingestdate") == F.lit(day)))
-        clean_obs, bad_obs, fixed_obs = (Observation(f"clean_{day}"), Observation(f"bad_{day}"),
-                                         Observation(f"fixed_{day}"))
-        clean = to_silver(parsed).observe(clean_obs, F.count(F.lit(1)).alias("n"))
-        quarantined = to_quarantine(parsed)
-        repaired_rows = repair_by_lookup(quarantined, lookup, "device_id", "user_id",
-                                         "device_int", dtype="int")
-        repaired = repaired_rows.observe(fixed_obs, F.count(F.lit(1)).alias("n"))
-        store.append(reunite(clean, repaired), SILVER, partition_by=PARTITION, register=False)
-        store.append(quarantined.observe(bad_obs, F.count(F.lit(1)).alias("n")), QUARANTINE,
-                     partition_by=PARTITION, register=False)
-        fixed = repaired_rows.select(VALUE).distinct().withColumn("_fixed", F.lit(True))
-        marks = (parsed.select(VALUE, event_outcome().alias("new_status"))
-                 .join(fixed, on=VALUE, how="left")
-                 .select(VALUE, F.when(F.col("_fixed"), F.lit(LOADED))
-                         .otherwise(F.col("new_status")).alias("new_status"),
-                         F.lit(day).alias("run_date")))
-        store.append(marks, "tracker_status_log", register=False)
-        n_clean, n_bad, n_fixed = (clean_obs.get["n"], bad_obs.get["n"], fixed_obs.get["n"])
-        reports.append((day, n_clean + n_bad, n_clean, n_bad, n_fixed))
-    if days:
-        log = store.read("tracker_status_log")
-        latest = log.groupBy(VALUE).agg(F.max_by("new_status", "run_date").alias("new_status"))
-        store.write_version(merge_status(bronze, latest, VALUE), BRONZE)
-    schema = ("run_date date, new_rows bigint, clean_rows bigint, "
-              "quarantined_rows bigint, repaired_rows bigint")
-    return spark.createDataFrame(reports, schema)
+    parsed = parsed_events(new)
+    lookup = users.select("user_id", user_device(users).alias("device_int"))
+    fixes = (parsed.where(~clean_rule())
+             .join(lookup, F.col("_device") == F.col("user_id"), "inner"))
+    repaired = fixes.select(*silver_columns(F.col("device_int")))
+    store.append(reunite(to_silver(parsed), repaired), SILVER, partition_by=PARTITION,
+                 register=False)
+    store.append(to_quarantine(parsed), QUARANTINE, partition_by=PARTITION, register=False)
+    fixed = fixes.select(VALUE, "p_ingestdate").distinct().withColumn("_fixed", F.lit(True))
+    marks = (parsed.select(VALUE, "p_ingestdate", event_outcome().alias("new_status"))
+             .join(fixed, on=[VALUE, "p_ingestdate"], how="left")
+             .select(VALUE, F.when(F.col("_fixed"), F.lit(LOADED))
+                     .otherwise(F.col("new_status")).alias("new_status"),
+                     F.col("p_ingestdate").alias("run_date")))
+    store.append(marks, "tracker_status_log", register=False)
+    log = store.read("tracker_status_log")
+    latest = log.groupBy(VALUE).agg(F.max_by("new_status", "run_date").alias("new_status"))
+    store.write_version(merge_status(bronze, latest, VALUE), BRONZE,
+                        partition_by=LOAD_PARTITION)
+    return replay_report(new, users)

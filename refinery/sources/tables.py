@@ -38,15 +38,18 @@ def read_records(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).json(path)
 
 
-def _check_append_schema(spark: SparkSession, df: DataFrame, path: str) -> None:
+def _check_append_schema(spark: SparkSession, df: DataFrame, path: str,
+                         existing: StructType | None = None) -> None:
     """Refuse an append whose columns or types differ from the stored table.
 
     Parquet would accept the files and leave a table whose files disagree.
+    ``existing`` saves a listing when the caller knows the stored schema.
     """
-    try:
-        existing = spark.read.parquet(path).schema
-    except Exception:  # the table does not exist yet: the append creates it
-        return
+    if existing is None:
+        try:
+            existing = spark.read.parquet(path).schema
+        except Exception:  # the table does not exist yet: the append creates it
+            return
     incoming = {f.name: f.dataType for f in df.schema.fields}
     stored = {f.name: f.dataType for f in existing.fields}
     if incoming != stored:
@@ -58,7 +61,8 @@ def _check_append_schema(spark: SparkSession, df: DataFrame, path: str) -> None:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: str | list[str] | None = None,
                 exclude: list[str] | None = None,
-                check_schema: bool = True) -> str:
+                check_schema: bool = True,
+                expected: StructType | None = None) -> str:
     """Write ``df`` as Parquet; optionally drop columns and partition the files.
 
     ``exclude`` names columns to drop first (missing names are ignored). Appends are
@@ -66,10 +70,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     """
     out = df.drop(*(exclude or []))
     if mode == "append" and check_schema:
-        _check_append_schema(out.sparkSession, out, path)
+        _check_append_schema(out.sparkSession, out, path, expected)
+    cols = ([partition_by] if isinstance(partition_by, str) else list(partition_by or []))
+    if cols:
+        # Cluster rows by partition value before the write, so each value is written
+        # by few tasks instead of every task writing a small file per value; adaptive
+        # execution splits a value that is too large for one task.
+        out = out.hint("rebalance", *cols)
     writer = out.write.mode(mode)
-    if partition_by:
-        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
     return path
@@ -105,6 +114,7 @@ class TableStore:
         self.prefix = prefix
         self._current: dict[str, str] = {}
         self._version: dict[str, int] = {}
+        self._schema: dict[str, StructType] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -139,6 +149,7 @@ class TableStore:
         write_table(df, path, "overwrite", partition_by)
         self._version[table] = n
         self._current[table] = path
+        self._schema[table] = df.schema
         if register:
             register_table(self.spark, self.catalog_name(table), path,
                            partitioned=bool(partition_by))
@@ -150,8 +161,10 @@ class TableStore:
         """Append ``df`` to the fixed location of ``table`` (created if absent)."""
         path = self.path(table)
         existed = table in self._current
-        write_table(df, path, "append", partition_by, check_schema=existed)
+        write_table(df, path, "append", partition_by, check_schema=existed,
+                    expected=self._schema.get(table))
         self._current[table] = path
+        self._schema.setdefault(table, df.schema)
         if register:
             register_table(self.spark, self.catalog_name(table), path,
                            partitioned=bool(partition_by))
@@ -168,6 +181,7 @@ class TableStore:
         path = self.path(table)
         write_table(df, path, "overwrite", partition_by)
         self._current[table] = path
+        self._schema[table] = df.schema
         if register:
             register_table(self.spark, self.catalog_name(table), path,
                            partitioned=bool(partition_by))
