@@ -4,8 +4,11 @@ from refinery.operators.envelope import (
     conform,
     explode_child,
     extract_fields,
+    join_on_payload,
+    parse_payload,
     stamp_ingest,
     unnest_envelope,
+    with_date,
 )
 from refinery.operators.quality import (
     Split,
@@ -19,6 +22,7 @@ from refinery.operators.quality import (
     reunite,
     row_count,
     split,
+    split_not_null,
 )
 from refinery.operators.status import (
     LOADED,
@@ -41,17 +45,21 @@ __all__ = [
     "dedup",
     "explode_child",
     "extract_fields",
+    "join_on_payload",
     "mark_by_rule",
     "merge_status",
     "ordered",
+    "parse_payload",
     "repair_abs",
     "repair_by_lookup",
     "repair_floor",
     "reunite",
     "row_count",
     "split",
+    "split_not_null",
     "stamp_ingest",
     "tag_status",
     "unnest_envelope",
+    "with_date",
     "with_status",
 ]

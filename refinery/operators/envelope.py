@@ -73,3 +73,28 @@ def explode_child(df: DataFrame, path: str, fields: Mapping[str, tuple[str, str
         col = F.col("_element")[field]
         out.append((col.try_cast(dtype) if dtype else col).alias(name))
     return exploded.select(*out, *keep)
+
+
+def parse_payload(df: DataFrame, payload: str, schema: str, keep_payload: bool = True) -> DataFrame:
+    """Parse a JSON text column against a DDL schema and expand its fields.
+
+    Malformed text yields NULL fields rather than an error.
+    """
+    parsed = F.from_json(F.col(payload), schema, {"mode": "PERMISSIVE"}).alias("_parsed")
+    return df.select(*([payload] if keep_payload else []), parsed).select(
+        *([payload] if keep_payload else []), "_parsed.*")
+
+
+def with_date(df: DataFrame, ts: str, name: str) -> DataFrame:
+    """Add the UTC calendar date of timestamp column ``ts`` as ``name``."""
+    return df.withColumn(name, utc_date(ts))
+
+
+def join_on_payload(left: DataFrame, right: DataFrame, payload: str) -> DataFrame:
+    """Inner equi-join on a whole nested struct; NULLs inside the struct compare equal.
+
+    A payload seen d times on each side with g right rows per copy gives d*d*g rows.
+    The join is a shuffle hash or sort-merge join on the struct; adaptive execution
+    splits a hot payload's partition.
+    """
+    return left.join(right, on=payload, how="inner")

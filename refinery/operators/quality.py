@@ -25,6 +25,12 @@ def split(df: DataFrame, rule: Column) -> Split:
     return Split(df.where(rule), df.where(~rule), df.where(rule.isNull()))
 
 
+def split_not_null(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split on whether ``key`` is present; every row lands on exactly one side."""
+    present = F.col(key).isNotNull()
+    return df.where(present), df.where(~present)
+
+
 def complete_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Rows with no NULL or NaN in any (or the named) top-level column.
 

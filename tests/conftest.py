@@ -15,7 +15,9 @@ from refinery.session import build_session
 
 
 def tables_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
+    """Folder of one table set: a scale such as ``0.01``, or ``odd``."""
+    name = scale if scale == "odd" else f"sf{scale}"
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
