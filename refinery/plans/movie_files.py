@@ -189,9 +189,9 @@ def _append_into_current(store: TableStore, rows: DataFrame, table: str) -> Data
     from refinery.sources.tables import register_table, write_table
 
     path = store.current_path(table)
-    write_table(rows, path, "append", check_schema=True)
+    write_table(rows, path, "append", check_schema=True, expected=store.read(table).schema)
     register_table(store.spark, store.catalog_name(table), path)
-    return store.spark.read.parquet(path)
+    return store.read(table)
 
 
 def movie_schema_evolution_ingest(spark: SparkSession, tables_dir: str,

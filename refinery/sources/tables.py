@@ -100,6 +100,14 @@ def register_table(spark: SparkSession, name: str, path: str,
     spark.catalog.refreshTable(name)
 
 
+def partition_last(schema: StructType, partition_by: str | list[str] | None) -> StructType:
+    """Schema a table is read back with: partition columns come last."""
+    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    data = [f for f in schema.fields if f.name not in cols]
+    parts = [schema[c] for c in cols]
+    return StructType(data + parts)
+
+
 class TableStore:
     """Folder of tables for one job, with versioned writes and catalog names.
 
@@ -138,7 +146,8 @@ class TableStore:
         path = self._current.get(table)
         if path is None:
             raise KeyError(f"table {table} has not been written in this store")
-        return self.spark.read.parquet(path)
+        # Reading with the known schema also works when a write produced no files.
+        return self.spark.read.schema(self._schema[table]).parquet(path)
 
     def write_version(self, df: DataFrame, table: str,
                       partition_by: str | list[str] | None = None,
@@ -149,11 +158,11 @@ class TableStore:
         write_table(df, path, "overwrite", partition_by)
         self._version[table] = n
         self._current[table] = path
-        self._schema[table] = df.schema
+        self._schema[table] = partition_last(df.schema, partition_by)
         if register:
             register_table(self.spark, self.catalog_name(table), path,
                            partitioned=bool(partition_by))
-        return self.spark.read.parquet(path)
+        return self.read(table)
 
     def append(self, df: DataFrame, table: str,
                partition_by: str | list[str] | None = None,
@@ -164,11 +173,11 @@ class TableStore:
         write_table(df, path, "append", partition_by, check_schema=existed,
                     expected=self._schema.get(table))
         self._current[table] = path
-        self._schema.setdefault(table, df.schema)
+        self._schema.setdefault(table, partition_last(df.schema, partition_by))
         if register:
             register_table(self.spark, self.catalog_name(table), path,
                            partitioned=bool(partition_by))
-        return self.spark.read.parquet(path)
+        return self.read(table)
 
     def overwrite(self, df: DataFrame, table: str,
                   partition_by: str | list[str] | None = None,
@@ -181,8 +190,8 @@ class TableStore:
         path = self.path(table)
         write_table(df, path, "overwrite", partition_by)
         self._current[table] = path
-        self._schema[table] = df.schema
+        self._schema[table] = partition_last(df.schema, partition_by)
         if register:
             register_table(self.spark, self.catalog_name(table), path,
                            partitioned=bool(partition_by))
-        return self.spark.read.parquet(path)
+        return self.read(table)

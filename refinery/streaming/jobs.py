@@ -8,18 +8,22 @@ sink table as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from refinery.plans.tracker_model import SILVER_COLUMNS
+from refinery.plans.tracker_model import SILVER_COLUMNS, parsed_events, to_silver
 from refinery.session import new_run_folder
+from refinery.sources.tables import partition_last
 from refinery.streaming.streams import (
     StreamTarget,
+    daily_steps_stream,
     ingest_movie_stream,
     ingest_tracker_stream,
+    movie_documents_to_bronze,
+    movie_stream_to_silver,
     read_latest_totals,
     silver_movie_stream,
     silver_tracker_stream,
     stream_files_table,
+    tracker_lines_to_bronze,
     upsert_daily_steps,
 )
 
@@ -53,8 +57,8 @@ def movie_files_stream_ingest(spark: SparkSession, tables_dir: str,
     files = _stream(spark, tables_dir, "movie_files")
     target = _target(run, "movie_bronze")
     ingest_movie_stream(files, target, source)
-    return spark.read.parquet(target.output).select(
-        "datasource", "ingesttime", "movies", "status", "p_ingestdate")
+    schema = movie_documents_to_bronze(files, source).schema
+    return spark.read.schema(schema).parquet(target.output)
 
 
 def movie_stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def movie_stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = _stream(spark, tables_dir, "movie_bronze")
     target = _target(run, "movie_silver")
     silver_movie_stream(bronze, target)
-    return spark.read.parquet(target.output)
+    return spark.read.schema(movie_stream_to_silver(bronze).schema).parquet(target.output)
 
 
 def tracker_stream_ingest(spark: SparkSession, tables_dir: str,
@@ -73,8 +77,9 @@ def tracker_stream_ingest(spark: SparkSession, tables_dir: str,
     raw = _stream(spark, tables_dir, "tracker_raw", "value STRING, source_file STRING")
     target = _target(run, "tracker_bronze")
     ingest_tracker_stream(raw.select("value"), target, source)
-    return spark.read.parquet(target.output).select(
-        "datasource", "ingesttime", "status", "value", F.col("p_ingestdate").cast("date"))
+    schema = partition_last(tracker_lines_to_bronze(raw.select("value"), source).schema,
+                          "p_ingestdate")
+    return spark.read.schema(schema).parquet(target.output)
 
 
 def tracker_stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +88,8 @@ def tracker_stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = _stream(spark, tables_dir, "tracker_bronze")
     silver, quarantine = _target(run, "tracker_silver"), _target(run, "tracker_quarantine")
     silver_tracker_stream(bronze, silver, quarantine)
-    return spark.read.parquet(silver.output).select(
-        *SILVER_COLUMNS[:-1], F.col("p_eventdate").cast("date"))
+    schema = partition_last(to_silver(parsed_events(bronze)).schema, "p_eventdate")
+    return spark.read.schema(schema).parquet(silver.output).select(*SILVER_COLUMNS)
 
 
 def tracker_stream_daily_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,4 +98,4 @@ def tracker_stream_daily_steps(spark: SparkSession, tables_dir: str) -> DataFram
     bronze = _stream(spark, tables_dir, "tracker_bronze")
     target = _target(run, "daily_steps")
     upsert_daily_steps(bronze, target)
-    return read_latest_totals(spark, target.output)
+    return read_latest_totals(spark, target.output, daily_steps_stream(bronze).schema)

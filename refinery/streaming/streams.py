@@ -172,9 +172,16 @@ def upsert_daily_steps(bronze_stream: DataFrame, target: StreamTarget,
     return _run(writer, available_now)
 
 
-def read_latest_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current totals: for each (device, day) the row of the latest batch."""
-    updates = spark.read.parquet(output)
+def read_latest_totals(spark: SparkSession, output: str,
+                       schema: StructType | None = None) -> DataFrame:
+    """Current totals: for each (device, day) the row of the latest batch.
+
+    ``schema`` (the stream's result schema) lets an empty output be read.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType(schema.fields).add("batch_id", "long"))
+    updates = reader.parquet(output)
     latest = updates.groupBy("device_id", "event_date").agg(
         F.max_by(F.struct("events", "total_steps"), "batch_id").alias("_t"))
     return latest.select("device_id", "event_date", "_t.events", "_t.total_steps")
