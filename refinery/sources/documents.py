@@ -36,10 +36,10 @@ def read_documents(spark: SparkSession, paths: str | list[str],
 def read_landing_texts(spark: SparkSession, directory: str,
                        glob: str | None = None) -> DataFrame:
     """Read each file of a landing folder as one (file_path, modified_at, body) row."""
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.text(directory).select(
+    return reader.text(directory, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("body"))

@@ -78,7 +78,7 @@ def stream_files_table(spark: SparkSession, path: str, schema: StructType | str,
 
 def stream_landing_texts(spark: SparkSession, directory: str) -> DataFrame:
     """A stream of whole landing files as (file_path, modified_at, body) rows."""
-    return (spark.readStream.option("wholetext", True).text(directory)
+    return (spark.readStream.text(directory, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.file_modification_time").alias("modified_at"),
                     F.col("value").alias("body")))
