@@ -5,8 +5,8 @@ task, so one hot key (a device sending a third of all events) becomes one giant
 sort. Here the time axis is cut into buckets:
 
 1. ``lag``/``lead`` run inside each (key, bucket) window, which is small.
-2. Each (key, bucket) is summarised by its first and last row (a partial
-   aggregate, so the hot key is pre-reduced before the shuffle).
+2. Each (key, bucket) is summarised by its first and last row, read off the
+   windowed rows without another shuffle.
 3. A window over the summaries links each bucket to the previous and next
    non-empty bucket of the key. It holds one row per bucket, bounded by the time
    span divided by the bucket width, not by the number of events.
@@ -51,15 +51,19 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         cols.append(F.lead(c).over(inner).alias(f"_lead_{c}"))
     local = b.select("*", *cols)
 
+    # First and last row of each (key, bucket), read off the windowed rows. At most
+    # two rows per bucket reach this aggregate, and they already sit in the window's
+    # (key, bucket) partitioning, so it needs no shuffle of the events.
     row = F.struct(*[F.col(f) for f in fields])
-    summary = b.groupBy(*keys, "_bucket").agg(F.min(row).alias("_head"),
-                                              F.max(row).alias("_tail"))
+    part = [*keys, "_bucket"]
+    ends = local.where(F.col("_first") | F.col("_last")).groupBy(*part).agg(
+        F.max(F.when(F.col("_first"), row)).alias("_head"),
+        F.max(F.when(F.col("_last"), row)).alias("_tail"))
     outer = Window.partitionBy(*keys).orderBy("_bucket")
-    summary = summary.select(*keys, "_bucket",
-                             F.lag("_tail").over(outer).alias("_before"),
-                             F.lead("_head").over(outer).alias("_after"))
+    summary = ends.select(*part, F.lag("_tail").over(outer).alias("_before"),
+                          F.lead("_head").over(outer).alias("_after"))
 
-    joined = local.join(summary, on=[*keys, "_bucket"], how="left")
+    joined = local.join(summary, on=part, how="left")
     out = [F.col(c) for c in df.columns]
     for c in carry:
         out.append(F.when(F.col("_first"), F.col("_before")[c])

@@ -7,6 +7,8 @@ payload (or whole event text), never an id field.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,30 +25,42 @@ def tag_status(df: DataFrame, status: str, column: str = "status") -> DataFrame:
     return df.withColumn(column, F.lit(status))
 
 
+STATUSES = (NEW, LOADED, QUARANTINED)
+
+
 def merge_status(target: DataFrame, outcomes: DataFrame, key: str,
-                 status: str = "status", new_status: str = "new_status") -> DataFrame:
+                 status: str = "status", new_status: str = "new_status",
+                 statuses: Sequence[str] = STATUSES) -> DataFrame:
     """Set the status of every target row whose ``key`` appears in ``outcomes``.
 
     Update only: the result has exactly the target's rows and columns, in order;
     unmatched rows keep their status and a NULL key matches nothing. Outcomes are
-    reduced to one row per key first; a key given two different statuses raises an
-    error when the plan runs instead of multiplying target rows.
+    reduced to one row per key first; a key given two different statuses, or a
+    status outside ``statuses``, raises an error when the plan runs instead of
+    multiplying target rows.
 
-    The reduction is a partial (map-side) aggregate, so a hot key costs one row per
-    map task. The join is an equi-join that adaptive execution may turn into a
-    broadcast when the measured outcome side is small, and whose skewed target
-    partitions it splits.
+    Statuses are reduced as small integer codes, so the reduction is a hash
+    aggregate with a map-side partial step: a hot key costs one row per map task.
+    The join is an equi-join that adaptive execution may turn into a broadcast
+    when the measured outcome side is small, and whose skewed target partitions
+    it splits.
     """
+    names = F.array(*[F.lit(s) for s in statuses])
+    code = F.array_position(names, F.col(new_status)).cast("int")
+    checked = F.when(code > 0, code).otherwise(
+        F.raise_error(F.concat(F.lit("unknown status: "), F.col(new_status))).cast("int"))
     resolved = (outcomes
                 .where(F.col(key).isNotNull() & F.col(new_status).isNotNull())
+                .select(key, checked.alias("_code"))
                 .groupBy(key)
-                .agg(F.min(new_status).alias("_lo"), F.max(new_status).alias("_hi")))
+                .agg(F.min("_code").alias("_lo"), F.max("_code").alias("_hi")))
     resolved = resolved.select(
         key,
         F.when(F.col("_lo") != F.col("_hi"),
                F.raise_error(F.concat(F.lit("conflicting statuses for one key: "),
-                                      F.col("_lo"), F.lit(" / "), F.col("_hi"))))
-        .otherwise(F.col("_lo")).cast("string").alias("_merged_status"))
+                                      F.element_at(names, F.col("_lo")), F.lit(" / "),
+                                      F.element_at(names, F.col("_hi")))))
+        .otherwise(F.element_at(names, F.col("_lo"))).cast("string").alias("_merged_status"))
     joined = target.join(resolved, on=key, how="left")
     cols = [F.coalesce(F.col("_merged_status"), F.col(status)).alias(status)
             if c == status else F.col(c) for c in target.columns]
