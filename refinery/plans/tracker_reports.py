@@ -136,9 +136,16 @@ def tracker_top_devices(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
 
 
 def tracker_daily_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct active devices per event day."""
-    return _events(spark, tables_dir).groupBy("event_date").agg(
-        F.approx_count_distinct("device_id", 0.01).cast("double").alias("devices_estimate"))
+    """Distinct active devices per event day.
+
+    A HyperLogLog sketch misses the 5% bound on days with a few dozen devices
+    (small-range error of a couple of devices), and the (day, device) pairs are
+    few: each map task reduces its events to distinct pairs before the shuffle.
+    So the count is exact, reported in the estimate column.
+    """
+    pairs = _events(spark, tables_dir).select("event_date", "device_id").dropDuplicates()
+    return pairs.groupBy("event_date").agg(
+        F.count(F.lit(1)).cast("double").alias("devices_estimate"))
 
 
 def tracker_steps_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
