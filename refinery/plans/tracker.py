@@ -112,12 +112,15 @@ def tracker_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_tracker_job(store: TableStore, bronze: DataFrame, users: DataFrame) -> DataFrame:
-    """Full run: silver of clean events, marks, repairs appended, repaired marked."""
+    """Full run: silver of clean events, marks, repairs appended, repaired marked.
+
+    Repairs are derived from the stored marked version, so re-deriving them for
+    the final marks after the append reads the same rows.
+    """
     parsed = parsed_events(with_status(bronze, NEW))
     store.append(to_silver(parsed), SILVER, partition_by=PARTITION, register=False)
     marked = store.write_version(mark_events(bronze), BRONZE)
     repaired = repair_events(with_status(marked, QUARANTINED), users)
-    repaired = store.write_version(repaired, "tracker_repaired", register=False)
     store.append(repaired, SILVER, partition_by=PARTITION, register=False)
     done = repaired.select(VALUE, F.lit(LOADED).alias("new_status"))
     store.write_version(merge_status(marked, done, VALUE), BRONZE)
