@@ -139,3 +139,21 @@ def runtime_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                  complete_subset=["movie_id", "Title", "Overview", "Budget", "Revenue",
                                   "RunTime", "Price"],
                  dedup_cols=[PAYLOAD])
+
+
+def status_transitions(bronze: DataFrame) -> DataFrame:
+    """Rows per (status before, status after) for one full run over ``bronze``.
+
+    The final status of a row is a function of its payload and its old status, so
+    the transition table is one pass over bronze with the same marking join as the
+    run itself, then a small aggregate.
+    """
+    tagged = bronze.withColumn("status_before", F.col("status"))
+    after = settle_repaired(mark_runtime(tagged))
+    return after.groupBy("status_before", F.col("status").alias("status_after")).agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def movie_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a full movie run moves bronze rows between statuses."""
+    return status_transitions(load_table(spark, tables_dir, BRONZE))
