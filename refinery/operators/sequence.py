@@ -71,3 +71,34 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         out.append(F.when(F.col("_last"), F.col("_after")[c])
                    .otherwise(F.col(f"_lead_{c}")).alias(f"{next_prefix}{c}"))
     return joined.select(*out)
+
+
+def with_session_start(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str,
+                       gap_seconds: int, bucket: Column,
+                       name: str = "session_start") -> DataFrame:
+    """Add the start time of the session each row belongs to.
+
+    A session of a key is a run of rows, in ``order``, whose consecutive
+    ``ts`` values are at most ``gap_seconds`` apart. The previous row comes from
+    :func:`with_neighbors`; the latest session start at or before each row is
+    carried within its (key, bucket) window and, across buckets, through a
+    window over one summary row per bucket, so no key is gathered in one task.
+    """
+    keys, order = list(keys), list(order)
+    linked = with_neighbors(df, keys, order, [ts], bucket, prev_prefix="_prev_",
+                            next_prefix="_next_")
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}"))
+    starts = linked.withColumn("_bucket", bucket).withColumn(
+        "_start", F.when(F.col(f"_prev_{ts}").isNull() | (gap > gap_seconds * 1_000_000),
+                         F.col(ts)))
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = starts.withColumn("_local_start", F.max("_start").over(so_far))
+    per_bucket = starts.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_last_start"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*keys, "_bucket",
+                                F.max("_last_start").over(before).alias("_carried"))
+    joined = local.join(carried, on=[*keys, "_bucket"], how="left")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.coalesce("_local_start", "_carried").alias(name))

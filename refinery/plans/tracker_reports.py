@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from refinery.functions.numbers import is_int32_text
 from refinery.functions.time import seconds_between, utc_hour
 from refinery.operators.ranking import rank_first
-from refinery.operators.sequence import time_bucket, with_neighbors
+from refinery.operators.sequence import time_bucket, with_neighbors, with_session_start
 from refinery.operators.status import QUARANTINED, with_status
 from refinery.plans.tracker_model import VALUE, parsed_events, usable_events, user_device
 from refinery.sources.tables import load_table
@@ -90,6 +90,26 @@ def tracker_device_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_gaps(_events(spark, tables_dir))
 
 
+def device_sessions(events: DataFrame, gap_seconds: int = 1_800,
+                    bucket_seconds: int = HOUR) -> DataFrame:
+    """Activity sessions per device: runs of events at most ``gap_seconds`` apart."""
+    marked = with_session_start(events, ["device_id"], ["eventtime", VALUE], "eventtime",
+                                gap_seconds, time_bucket("eventtime", bucket_seconds))
+    return marked.groupBy("device_id", "session_start").agg(
+        F.max("eventtime").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum("steps").cast("bigint").alias("total_steps")).select(
+        "device_id", "session_start", "session_end",
+        seconds_between("session_end", "session_start").alias("duration_seconds"),
+        "events", "total_steps")
+
+
+def tracker_device_sessions(spark: SparkSession, tables_dir: str,
+                            gap_seconds: int = 1_800) -> DataFrame:
+    """Sessions per device over distinct usable events, split by silences over 30 min."""
+    return device_sessions(_events(spark, tables_dir), gap_seconds)
+
+
 def _users_with_device(users: DataFrame) -> DataFrame:
     return users.select("user_id", "name", user_device(users).alias("device_id")).where(
         F.col("device_id").isNotNull())

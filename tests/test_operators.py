@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import random
 
 import pytest
@@ -22,7 +23,7 @@ from refinery.operators import (
     unnest_envelope,
 )
 from refinery.operators.ranking import rank_first, top_k_with_ties
-from refinery.operators.sequence import time_bucket, with_neighbors
+from refinery.operators.sequence import time_bucket, with_neighbors, with_session_start
 
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -42,6 +43,26 @@ def test_neighbors_equal_a_plain_window(spark, rows, width):
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 5_000)), min_size=1, max_size=50,
+                unique=True),
+       st.sampled_from([1, 13, 400, 100_000]), st.sampled_from([0, 30, 200]))
+def test_session_start_equals_gaps_and_islands(spark, rows, width, gap):
+    df = spark.createDataFrame(rows, "k INT, t LONG").withColumn("ts", F.timestamp_seconds("t"))
+    got = {(r.k, r.t, r.session_start)
+           for r in with_session_start(df, ["k"], ["ts"], "ts", gap,
+                                       time_bucket("ts", width)).collect()}
+    want = set()
+    for k in {k for k, _ in rows}:
+        start, last = None, None
+        for t in sorted(t for kk, t in rows if kk == k):
+            if last is None or t - last > gap:
+                start = t
+            want.add((k, t, start))
+            last = t
+    assert {(k, t, calendar.timegm(s.timetuple()) if s else None) for k, t, s in got} == want
+
+
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), st.integers(0, 30)), max_size=80), st.integers(1, 12))
 def test_top_k_with_ties_equals_rank(spark, values, k):
