@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Broadcast a join side only after a shuffle stage has measured it: the static
+    # planner's size estimates (file sizes, row guesses) are not a proven bound.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     # Timestamps are stored and compared as UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
