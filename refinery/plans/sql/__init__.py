@@ -1,4 +1,4 @@
-"""DuckDB reference SQL, one file per query, stating what the query returns.
+"""DuckDB expected-result SQL, one file per query, stating what the query returns.
 
 Each file reads the input tables under their own names and is used by the test
 suite to check the Spark jobs on real tables.
@@ -10,11 +10,11 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL for query ``name``."""
+    """The expected-result SQL for query ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    """Names of all queries that have reference SQL."""
+    """Names of all queries that have expected-result SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
                   if p.name.endswith(".sql"))

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference SQL."""
+"""Order-insensitive comparison of Spark results with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -55,4 +55,4 @@ def diff(left: list, right: list, limit: int = 3) -> str:
     only_left = list((a - b).elements())[:limit]
     only_right = list((b - a).elements())[:limit]
     return (f"{len(left)} vs {len(right)} rows; only in Spark: {only_left}; "
-            f"only in reference: {only_right}")
+            f"only in expected: {only_right}")
