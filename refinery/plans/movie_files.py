@@ -13,14 +13,14 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from refinery.functions.json import json_kind
 from refinery.operators.envelope import stamp_ingest, unnest_envelope
 from refinery.plans.movie_model import PAYLOAD
 from refinery.sources.documents import feed_documents, infer_document_schema, parse_documents
 from refinery.sources.files import manifest_of_texts
-from refinery.sources.tables import TableStore, load_table
+from refinery.sources.tables import TableStore, load_table, register_table, write_table
 
 FILES = "movie_files"
 BRONZE = "movie_bronze"
@@ -131,8 +131,6 @@ def widen(column: Column, current, target) -> Column:
     Struct fields missing from the current type become NULL; arrays and maps are
     rebuilt element-wise, so a nested struct gains new fields too.
     """
-    from pyspark.sql.types import ArrayType
-
     if isinstance(target, StructType) and isinstance(current, StructType):
         have = {f.name: f.dataType for f in current.fields}
         parts = []
@@ -151,8 +149,6 @@ def widen(column: Column, current, target) -> Column:
 
 def merged_type(a, b):
     """Smallest type holding both: union of struct fields by name, sorted."""
-    from pyspark.sql.types import ArrayType
-
     if isinstance(a, StructType) and isinstance(b, StructType):
         fa = {f.name: f.dataType for f in a.fields}
         fb = {f.name: f.dataType for f in b.fields}
@@ -186,8 +182,6 @@ def append_evolving(store: TableStore, bronze: DataFrame, rows: DataFrame,
 
 
 def _append_into_current(store: TableStore, rows: DataFrame, table: str) -> DataFrame:
-    from refinery.sources.tables import register_table, write_table
-
     path = store.current_path(table)
     write_table(rows, path, "append", check_schema=True, expected=store.read(table).schema)
     register_table(store.spark, store.catalog_name(table), path)

@@ -54,11 +54,16 @@ def repair_events(quarantined_bronze: DataFrame, users: DataFrame) -> DataFrame:
 
 def stamp_raw(raw: DataFrame, source: str = DEFAULT_SOURCE,
               at: dt.datetime | None = None) -> DataFrame:
-    """Bronze rows from raw lines: source, load time, status new, value, load date."""
+    """Bronze rows from raw lines: source, load time, status new, value, load date.
+
+    Other raw columns (such as the landing file name) follow, for the writer to
+    keep or exclude.
+    """
     clock = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    extra = [c for c in raw.columns if c != VALUE]
     return raw.select(F.lit(source).alias("datasource"), clock.alias("ingesttime"),
-                      F.lit(NEW).alias("status"), F.col(VALUE)).withColumn(
-        "p_ingestdate", utc_date("ingesttime"))
+                      F.lit(NEW).alias("status"), F.col(VALUE),
+                      utc_date(clock).alias("p_ingestdate"), *extra)
 
 
 def tracker_bronze_ingest(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE,
@@ -66,9 +71,8 @@ def tracker_bronze_ingest(spark: SparkSession, tables_dir: str, source: str = DE
     """Append raw tracker lines to bronze, partitioned by load date, and register it."""
     store = TableStore.for_run(spark, "tracker_bronze_ingest")
     raw = spark.read.schema(RAW_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/{RAW}.parquet")
-    rows = stamp_raw(raw.select(VALUE, "source_file"), source, at).withColumn(
-        "source_file", F.lit(None).cast("string"))
-    return store.append(rows.drop("source_file"), BRONZE, partition_by="p_ingestdate")
+    return store.append(stamp_raw(raw, source, at), BRONZE, partition_by="p_ingestdate",
+                        exclude=["source_file"])
 
 
 # ---- bronze to silver -----------------------------------------------------------------

@@ -166,8 +166,12 @@ class TableStore:
 
     def append(self, df: DataFrame, table: str,
                partition_by: str | list[str] | None = None,
-               register: bool = True) -> DataFrame:
-        """Append ``df`` to the fixed location of ``table`` (created if absent)."""
+               register: bool = True, exclude: list[str] | None = None) -> DataFrame:
+        """Append ``df`` to the fixed location of ``table`` (created if absent).
+
+        ``exclude`` names columns to leave out of the table.
+        """
+        df = df.drop(*(exclude or []))
         path = self.path(table)
         existed = table in self._current
         write_table(df, path, "append", partition_by, check_schema=existed,
