@@ -16,10 +16,12 @@ def append_absent(store: TableStore, rows: DataFrame, table: str, key: str,
     lineage and survives lost executors), then appended. Re-running after a crash
     anywhere in between finds the already appended keys and adds nothing twice.
     """
-    if store.exists(table):
-        columns = rows.columns
-        rows = (rows.join(store.read(table).select(key), on=key, how="left_anti")
-                .select(*columns))
+    if not store.exists(table):
+        # The first append creates the table, which then holds exactly these rows.
+        return store.append(rows, table, partition_by=partition_by, register=register)
+    columns = rows.columns
+    rows = (rows.join(store.read(table).select(key), on=key, how="left_anti")
+            .select(*columns))
     increment = store.write_version(rows, f"{table}_increment", register=False)
     store.append(increment, table, partition_by=partition_by, register=register)
     return increment

@@ -140,7 +140,18 @@ class TableStore:
         return self._current.get(table)
 
     def exists(self, table: str) -> bool:
-        return table in self._current
+        """Whether ``table`` holds data: written in this run, or by an earlier run
+        into this store's folder (so a restarted job finds its own appends)."""
+        if table in self._current:
+            return True
+        path = self.path(table)
+        try:
+            schema = self.spark.read.parquet(path).schema
+        except Exception:  # nothing stored there yet
+            return False
+        self._current[table] = path
+        self._schema[table] = schema
+        return True
 
     def read(self, table: str) -> DataFrame:
         path = self._current.get(table)

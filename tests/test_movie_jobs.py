@@ -126,3 +126,17 @@ def test_rerun_changes_no_table(spark, folder):
             (movie(2, runtime=-3), "quarantined")]
     report = _run(spark, folder, rows, movie_incremental.movie_silver_rerun_check).collect()
     assert all(r.unchanged for r in report), report
+
+
+def test_restarted_append_adds_nothing_twice(spark, folder):
+    from refinery.plans.incremental import append_absent
+    from refinery.sources.tables import TableStore
+
+    rows = bronze(spark, [(movie(1), "new"), (movie(2), "new")])
+    root = folder + "/store"
+    first = append_absent(TableStore(spark, root), rows.select("movies"), "silver", "movies")
+    assert first.count() == 2
+    # A new store over the same folder, as after a driver restart.
+    again = append_absent(TableStore(spark, root), rows.select("movies"), "silver", "movies")
+    assert again.count() == 0
+    assert spark.read.parquet(root + "/silver").count() == 2
