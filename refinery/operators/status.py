@@ -7,7 +7,7 @@ payload (or whole event text), never an id field.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,15 +67,23 @@ def merge_status(target: DataFrame, outcomes: DataFrame, key: str,
     return joined.select(*cols)
 
 
-def mark_by_rule(bronze: DataFrame, key: str, outcome: Column,
-                 status: str = "status") -> DataFrame:
+def mark_by_rule(bronze: DataFrame, key: str, outcome: Column, status: str = "status",
+                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Mark every bronze row whose key equals a ``new`` row's key.
 
-    ``outcome`` is evaluated on the new rows and gives the status to record (NULL
-    leaves the rows as they are). Because the outcome is a function of the key, the
-    outcome table is the set of distinct new keys with their status.
+    ``outcome`` gives the status a new row's key earns (NULL leaves the rows as
+    they are); it must be a function of the key, evaluated after ``prepare`` (e.g.
+    parsing) has added the columns it reads. New rows are marked where they are,
+    without a join, since their own key decides; only the other rows, typically a
+    minority, are shuffled and joined to the distinct new keys' outcomes.
     """
-    outcomes = (with_status(bronze, NEW, status)
-                .select(key, outcome.alias("new_status"))
+    prepared = prepare if prepare is not None else (lambda df: df)
+    is_new = F.col(status) == F.lit(NEW)
+    new_rows = prepared(bronze.where(is_new))
+    marked_new = new_rows.select(*[
+        F.coalesce(outcome, F.col(status)).alias(status) if c == status else F.col(c)
+        for c in bronze.columns])
+    outcomes = (new_rows.select(key, outcome.alias("new_status"))
                 .where(F.col("new_status").isNotNull()))
-    return merge_status(bronze, outcomes, key, status)
+    others = merge_status(bronze.where(~is_new | F.col(status).isNull()), outcomes, key, status)
+    return marked_new.unionByName(others)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from refinery.functions.json import device_text, is_json_object, parse_event
 from refinery.functions.numbers import is_int32_text
 from refinery.functions.time import parse_utc_timestamp, utc_date
-from refinery.operators.status import LOADED, NEW, QUARANTINED, merge_status, with_status
+from refinery.operators.status import LOADED, QUARANTINED, mark_by_rule
 
 VALUE = "value"
 SILVER_COLUMNS = ["value", "device_id", "steps", "eventtime", "name", "p_eventdate"]
@@ -63,9 +63,7 @@ def event_outcome() -> Column:
 
 def mark_events(bronze: DataFrame) -> DataFrame:
     """Mark every bronze row whose value equals a new row's value."""
-    outcomes = (parsed_events(with_status(bronze, NEW))
-                .select(VALUE, event_outcome().alias("new_status")))
-    return merge_status(bronze, outcomes, VALUE)
+    return mark_by_rule(bronze, VALUE, event_outcome(), prepare=parsed_events)
 
 
 def usable_events(bronze: DataFrame) -> DataFrame:
