@@ -30,9 +30,13 @@ STATUS_LOG = "movie_status_log"
 
 
 def seed_silver(store: TableStore, bronze: DataFrame) -> DataFrame:
-    """Existing silver: the typed payloads of rows already ``loaded``."""
+    """Existing silver: the typed payloads of rows already ``loaded``.
+
+    Appended (silver is never overwritten), and only the payloads silver does not
+    hold yet, so seeding an existing store is harmless.
+    """
     loaded = typed_movies(distinct_payloads(with_status(bronze, LOADED)))
-    return store.overwrite(loaded, SILVER)
+    return append_absent(store, loaded, SILVER, PAYLOAD)
 
 
 def increment_rows(new_rows: DataFrame) -> DataFrame:
