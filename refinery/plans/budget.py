@@ -19,14 +19,16 @@ BRONZE = "movie_bronze"
 
 
 def budget_rows(bronze: DataFrame) -> DataFrame:
-    """Distinct (movie_id, movie_title, budget, payload) rows of new records."""
-    typed = new_movies(bronze).select(
+    """Distinct (movie_id, movie_title, budget, payload) rows of new records.
+
+    Every typed column is a function of the payload, so the payloads are
+    deduplicated alone (a hash aggregate) and the columns derived afterwards.
+    """
+    return new_movies(bronze).select(PAYLOAD).dropDuplicates().select(
         int32_or_null(field("Id")).alias("movie_id"),
         field("Title").alias("movie_title"),
         truncate_to_long(field("Budget")).alias("budget"),
         F.col(PAYLOAD))
-    # Every typed column is a function of the payload: deduplicate on it alone.
-    return typed.dropDuplicates([PAYLOAD])
 
 
 def budget_split(bronze: DataFrame):

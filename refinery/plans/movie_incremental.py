@@ -89,8 +89,7 @@ def movie_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     marks = (candidates.dropDuplicates([PAYLOAD, "run_date"])
              .select(PAYLOAD, F.lit(LOADED).alias("new_status"), "run_date"))
     store.append(marks, STATUS_LOG, register=False)
-    log = store.read(STATUS_LOG).select(PAYLOAD, "new_status")
-    store.write_version(merge_status(bronze, log, PAYLOAD), BRONZE)
+    store.write_version(merge_status(bronze, store.read(STATUS_LOG), PAYLOAD), BRONZE)
     return replay_report(new, store.read(SILVER))
 
 

@@ -202,7 +202,7 @@ def tracker_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .otherwise(F.col("new_status")).alias("new_status"),
                      F.col("p_ingestdate").alias("run_date")))
     store.append(marks, "tracker_status_log", register=False)
-    log = store.read("tracker_status_log")
-    latest = log.groupBy(VALUE).agg(F.max_by("new_status", "run_date").alias("new_status"))
-    store.write_version(merge_status(bronze, latest, VALUE), BRONZE)
+    # A value's outcome depends on its text and the lookup only, so every run that
+    # saw it recorded the same status; the merge checks that and applies it.
+    store.write_version(merge_status(bronze, store.read("tracker_status_log"), VALUE), BRONZE)
     return replay_report(new, users)

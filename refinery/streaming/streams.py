@@ -182,6 +182,7 @@ def read_latest_totals(spark: SparkSession, output: str,
     if schema is not None:
         reader = reader.schema(StructType(schema.fields).add("batch_id", "long"))
     updates = reader.parquet(output)
-    latest = updates.groupBy("device_id", "event_date").agg(
-        F.max_by(F.struct("events", "total_steps"), "batch_id").alias("_t"))
-    return latest.select("device_id", "event_date", "_t.events", "_t.total_steps")
+    # One update per key and batch, so both picks come from the same latest row.
+    return updates.groupBy("device_id", "event_date").agg(
+        F.max_by("events", "batch_id").alias("events"),
+        F.max_by("total_steps", "batch_id").alias("total_steps"))
