@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.time import utc_date
+from refinery.operators.keys import join_on_record
 
 
 def unnest_envelope(df: DataFrame, array: str | Column, payload: str = "movies",
@@ -97,4 +98,4 @@ def join_on_payload(left: DataFrame, right: DataFrame, payload: str) -> DataFram
     The join is a shuffle hash or sort-merge join on the struct; adaptive execution
     splits a hot payload's partition.
     """
-    return left.join(right, on=payload, how="inner")
+    return join_on_record(left, right, payload, how="inner")

@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refinery.operators.keys import join_on_record
+
 NEW, LOADED, QUARANTINED = "new", "loaded", "quarantined"
 
 
@@ -61,7 +63,7 @@ def merge_status(target: DataFrame, outcomes: DataFrame, key: str,
                                       F.element_at(names, F.col("_lo")), F.lit(" / "),
                                       F.element_at(names, F.col("_hi")))))
         .otherwise(F.element_at(names, F.col("_lo"))).cast("string").alias("_merged_status"))
-    joined = target.join(resolved, on=key, how="left")
+    joined = join_on_record(target, resolved, key, how="left")
     cols = [F.coalesce(F.col("_merged_status"), F.col(status)).alias(status)
             if c == status else F.col(c) for c in target.columns]
     return joined.select(*cols)

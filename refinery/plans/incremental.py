@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from refinery.operators.keys import join_on_record
 from refinery.sources.tables import TableStore
 
 
@@ -20,8 +21,8 @@ def append_absent(store: TableStore, rows: DataFrame, table: str, key: str,
         # The first append creates the table, which then holds exactly these rows.
         return store.append(rows, table, partition_by=partition_by, register=register)
     columns = rows.columns
-    rows = (rows.join(store.read(table).select(key), on=key, how="left_anti")
-            .select(*columns))
+    rows = join_on_record(rows, store.read(table).select(key), key, how="left_anti").select(
+        *columns)
     increment = store.write_version(rows, f"{table}_increment", register=False)
     store.append(increment, table, partition_by=partition_by, register=register)
     return increment
