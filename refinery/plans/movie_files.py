@@ -65,6 +65,7 @@ def file_audit(files: DataFrame) -> DataFrame:
 
 
 def movie_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed file: readable or not, records, distinct ids and records without id."""
     return file_audit(_files(spark, tables_dir))
 
 
@@ -80,6 +81,7 @@ def corrupt_files(files: DataFrame) -> DataFrame:
 
 
 def corrupt_movie_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed files that yield no record, with the reason, to re-request them."""
     return corrupt_files(_files(spark, tables_dir))
 
 
@@ -97,6 +99,7 @@ def field_profile(files: DataFrame) -> DataFrame:
 
 
 def movie_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key profile of movie records across all feed files."""
     return field_profile(_files(spark, tables_dir))
 
 

@@ -71,6 +71,7 @@ def step_changes(events: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
 
 
 def tracker_step_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Previous and next steps of every usable event of its device."""
     return step_changes(_events(spark, tables_dir))
 
 
@@ -87,6 +88,7 @@ def device_gaps(events: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
 
 
 def tracker_device_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last event and the longest silence per device."""
     return device_gaps(_events(spark, tables_dir))
 
 
@@ -213,6 +215,7 @@ def late_events(bronze: DataFrame, lag: timedelta = timedelta(hours=24)) -> Data
 
 def tracker_late_events(spark: SparkSession, tables_dir: str,
                         lag: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Bronze rows loaded more than ``lag`` (default 24 hours) after their event."""
     return late_events(_bronze(spark, tables_dir), lag)
 
 
