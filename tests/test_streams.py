@@ -1,4 +1,7 @@
-"""Streams restart from their checkpoints without losing or doubling rows."""
+"""Streams restart from their checkpoints without losing or doubling rows.
+
+All documents and events here, including the cut-off ones, are made up for the tests.
+"""
 
 from __future__ import annotations
 
