@@ -140,3 +140,16 @@ def test_restarted_append_adds_nothing_twice(spark, folder):
     again = append_absent(TableStore(spark, root), rows.select("movies"), "silver", "movies")
     assert again.count() == 0
     assert spark.read.parquet(root + "/silver").count() == 2
+
+
+@pytest.mark.parametrize("table_set", ["0.01", "odd"])
+def test_generated_payload_pairs_equal_the_join(spark, table_set):
+    from collections import Counter
+
+    from refinery.sources import load_table
+    from tests.conftest import tables_dir
+
+    bronze = load_table(spark, tables_dir(table_set), "movie_bronze")
+    generated = Counter(map(tuple, genres.payload_join_rows(bronze).collect()))
+    joined = Counter(map(tuple, genres.genre_payload_join_by_join(bronze).collect()))
+    assert generated == joined
