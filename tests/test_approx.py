@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from refinery.plans import movie_reports, tracker_reports
 from tests.compare import duckdb_for
+from tests.conftest import tables_dir
 
 
 def _exact_quantile(values: list, q: float):
@@ -26,14 +29,16 @@ def _within_rank(values: list, q: float, got: float) -> bool:
     return lo <= got <= hi
 
 
-def test_distinct_payload_estimates(spark, small_dir):
+@pytest.mark.parametrize("table_set", ["0.001", "0.01", "0.1", "odd"])
+def test_distinct_payload_estimates(spark, table_set):
+    small_dir = tables_dir(table_set)
     con = duckdb_for(small_dir)
     exact = {(d, s): n for d, s, n in con.execute(
         "SELECT datasource, status, count(DISTINCT movies) FROM movie_bronze GROUP BY ALL"
     ).fetchall()}
     for r in movie_reports.movie_distinct_payloads_approx(spark, small_dir).collect():
-        assert abs(r.payloads_estimate - exact[(r.datasource, r.status)]) <= 0.05 * exact[
-            (r.datasource, r.status)]
+        want = exact[(r.datasource, r.status)]
+        assert abs(r.payloads_estimate - want) <= 0.05 * want, (r, want)
 
 
 def test_daily_device_estimates(spark, small_dir):
