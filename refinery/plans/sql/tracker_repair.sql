@@ -14,5 +14,3 @@ SELECT e.value,
        TRY_STRPTIME(replace(trim(e.t), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS eventtime, e.name,
        CAST(TRY_STRPTIME(replace(trim(e.t), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS DATE) AS p_eventdate
 FROM e JOIN tracker_users u ON e.dev = u.user_id
-WHERE NOT coalesce(regexp_full_match(e.dev, '[+-]?[0-9]+')
-                   AND TRY_CAST(e.dev AS INTEGER) IS NOT NULL, false)

@@ -42,8 +42,12 @@ RAW_SCHEMA = "value STRING, source_file STRING"
 
 
 def repair_events(quarantined_bronze: DataFrame, users: DataFrame) -> DataFrame:
-    """Repaired silver rows for quarantined bronze rows whose device is a user id."""
-    candidates = to_quarantine(parsed_events(quarantined_bronze))
+    """Repaired silver rows for quarantined bronze rows whose device is a user id.
+
+    Every given row is a candidate, whatever its device text; only an exact match
+    of that text with a lookup user id repairs it.
+    """
+    candidates = parsed_events(quarantined_bronze).select(*silver_columns(F.col("_device")))
     lookup = users.select("user_id", user_device(users).alias("device_int"))
     return repair_by_lookup(candidates, lookup, "device_id", "user_id", "device_int",
                             dtype="int")
