@@ -17,6 +17,7 @@ from refinery.streaming.streams import (
     read_latest_totals,
     silver_movie_stream,
     stream_files_table,
+    stream_landing_texts,
     upsert_daily_steps,
 )
 from tests.rows import bronze, event, movie, tracker_bronze
@@ -83,3 +84,23 @@ def test_daily_steps_stream_matches_batch_totals(spark):
         F.count(F.lit(1)).alias("events"), F.sum("steps").alias("total_steps"))
     want = {(r.device_id, r.event_date): (r.events, r.total_steps) for r in batch.collect()}
     assert got == want == {(1, dt.date(2026, 1, 5)): (2, 12), (1, dt.date(2026, 1, 2)): (1, 3)}
+
+
+def test_landing_folder_stream_reads_whole_files(spark):
+    import json
+    import os
+
+    root = tempfile.mkdtemp(prefix="landing-stream-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/movie_1.json", "w") as fh:
+        json.dump({"movie": [{"Id": 1, "RunTime": 5}, {"Id": 2}]}, fh, indent=2)
+    with open(f"{landing}/notes.txt", "w") as fh:
+        fh.write("not a feed file")
+    target = _target(root, "bronze")
+    ingest_movie_stream(stream_landing_texts(spark, landing), target, "src")
+    with open(f"{landing}/movie_2.json", "w") as fh:
+        json.dump({"movie": [{"Id": 3}]}, fh, indent=2)
+    ingest_movie_stream(stream_landing_texts(spark, landing), target, "src")
+    ids = sorted(r.movies.Id for r in spark.read.parquet(target.output).collect())
+    assert ids == [1, 2, 3]
