@@ -50,8 +50,9 @@ def _check_append_schema(spark: SparkSession, df: DataFrame, path: str,
             existing = spark.read.parquet(path).schema
         except Exception:  # the table does not exist yet: the append creates it
             return
-    incoming = {f.name: f.dataType for f in df.schema.fields}
-    stored = {f.name: f.dataType for f in existing.fields}
+    # Types are compared without nullability, which Parquet does not keep exactly.
+    incoming = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    stored = {f.name: f.dataType.simpleString() for f in existing.fields}
     if incoming != stored:
         raise ValueError(
             f"append to {path} has schema {df.schema.simpleString()}, "
