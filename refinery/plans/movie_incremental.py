@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.time import utc_date
 from refinery.operators.status import LOADED, merge_status, with_status
+from refinery.operators.keys import join_on_record
 from refinery.plans.incremental import append_absent
 from refinery.plans.movie_model import (
     PAYLOAD,
@@ -71,8 +72,8 @@ def movie_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     is D and that were never loaded. That fixed point is computed for all runs in
     one pass (a partial aggregate per payload), instead of one driver-side job per
     day that would rescan silver every time: each run's rows are written to the
-    silver partition of its day, and each run's marks to the status log partition
-    of its day, as the sequential runs would have left them.
+    silver partition of its day, and each run's marks to the status log tagged
+    with its day, as the sequential runs would have left them.
     """
     store = TableStore.for_run(spark, "movie_batch_replay")
     bronze = load_table(spark, tables_dir, BRONZE)
@@ -83,7 +84,7 @@ def movie_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = new.where(field("RunTime").isNotNull()).select(PAYLOAD, "run_date")
     first_run = candidates.groupBy(PAYLOAD).agg(F.min("run_date").alias("run_date"))
     loaded = with_status(bronze, LOADED).select(PAYLOAD)
-    appended = first_run.join(loaded, on=PAYLOAD, how="left_anti")
+    appended = join_on_record(first_run, loaded, PAYLOAD, how="left_anti")
     rows = typed_movies(appended, runtime=repaired_runtime(), keep=["run_date"])
     store.append(rows, SILVER, partition_by="run_date", register=False)
     marks = (candidates.dropDuplicates([PAYLOAD, "run_date"])

@@ -183,9 +183,10 @@ def tracker_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     Run D sees only the new rows loaded on day D; what it writes depends on those
     rows and the user lookup alone. All runs are therefore computed in one pass:
     clean and repaired rows go to silver, the rest to quarantine, and each run's
-    marks to the status-log partition of its day. The final bronze applies the log
-    with the latest run winning for an event re-sent on several days, exactly as
-    sequential runs would leave it, without one driver-side job per day.
+    marks to the status log tagged with its day. An event re-sent on several days
+    earns the same status in each run (it depends on the text and the lookup
+    only), so the final bronze applies the log as sequential runs would leave it,
+    without one driver-side job per day.
     """
     store = TableStore.for_run(spark, "tracker_batch_replay")
     bronze = load_table(spark, tables_dir, BRONZE)
