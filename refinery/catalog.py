@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "language_silver": language.language_silver,
     "language_movie_counts": language.language_movie_counts,
     "language_code_variants": language.language_code_variants,
+    "movie_language_dimension": language.movie_language_dimension,
     "movie_duplicate_payloads": movie_reports.movie_duplicate_payloads,
     "movie_id_conflicts": movie_reports.movie_id_conflicts,
     "movie_money_overflow": movie_reports.movie_money_overflow,

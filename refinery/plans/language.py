@@ -46,4 +46,31 @@ def language_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_payload.groupBy("language").agg(
         F.sum("_rows").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("payloads")).select(
-        "language", F.lower(F.regexp_replace("language", r"^\s+|\s+$", "")).alias("normalized"), "rows", "payloads")
+        "language",
+        F.lower(F.regexp_replace("language", r"^\s+|\s+$", "")).alias("normalized"),
+        "rows", "payloads")
+
+
+def language_dimension(bronze: DataFrame) -> DataFrame:
+    """One row per normalized language code of new records.
+
+    variants = the delivered spellings, sorted; rows = new rows; payloads =
+    distinct new payloads. A payload carries one language value, so its distinct
+    count per normalized code is the sum over spellings.
+    """
+    new = new_movies(bronze)
+    delivered = field("OriginalLanguage")
+    per_payload = new.groupBy(delivered.alias("spelling"), PAYLOAD).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    per_spelling = per_payload.groupBy("spelling").agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_payloads"))
+    normalized = F.lower(F.regexp_replace("spelling", r"^\s+|\s+$", ""))
+    return per_spelling.groupBy(normalized.alias("language")).agg(
+        F.array_sort(F.collect_list("spelling")).alias("variants"),
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.sum("_payloads").cast("bigint").alias("payloads"))
+
+
+def movie_language_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized language codes with their delivered spellings and counts."""
+    return language_dimension(load_table(spark, tables_dir, BRONZE))
