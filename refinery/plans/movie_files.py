@@ -115,6 +115,9 @@ def ingest_documents(spark: SparkSession, files: DataFrame, source: str = DEFAUL
     feed = feed_documents(files).select("body")
     if schema is None:
         schema = infer_document_schema(spark, feed)
+        if "movie" not in schema.fieldNames():
+            raise ValueError("no readable feed document holds a 'movie' array; "
+                             "pass the payload schema to ingest anyway")
     parsed = parse_documents(feed, schema)
     payloads = unnest_envelope(parsed, F.col("doc.movie"), PAYLOAD)
     return stamp_ingest(payloads, PAYLOAD, source, at)

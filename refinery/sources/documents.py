@@ -65,7 +65,10 @@ def infer_document_schema(spark: SparkSession, documents: DataFrame,
      .select(F.regexp_replace(F.col(body_col), "[\r\n]", "\t").alias("value"))
      .where(F.length(F.trim("value")) > 0)
      .write.mode("overwrite").text(stage))
-    inferred = spark.read.option("mode", "PERMISSIVE").json(stage).schema
+    try:
+        inferred = spark.read.option("mode", "PERMISSIVE").json(stage).schema
+    except Exception as err:  # no non-blank document at all
+        raise ValueError("no document to infer a schema from; pass a schema") from err
     fields = [f for f in inferred.fields if f.name != "_corrupt_record"]
     return StructType(fields)
 
