@@ -151,3 +151,35 @@ def test_ordered_puts_nulls_where_asked(spark):
     df = spark.createDataFrame([(2,), (None,), (1,)], "k INT")
     assert [r.k for r in ordered(df, "k").collect()] == [None, 1, 2]
     assert [r.k for r in ordered(df, "k", descending=True).collect()] == [2, 1, None]
+
+
+def test_merge_status_rejects_unknown_statuses(spark):
+    target = spark.createDataFrame([("a", "new")], "key STRING, status STRING")
+    outcomes = spark.createDataFrame([("a", "archived")], "key STRING, new_status STRING")
+    with pytest.raises(Exception, match="unknown status"):
+        merge_status(target, outcomes, "key").collect()
+
+
+def test_conform_types_and_truncates(spark):
+    from refinery.operators import conform
+
+    df = spark.createDataFrame([(7.9, -7.9, "12", "x", 3_000_000_000)],
+                               "a DOUBLE, b DOUBLE, c STRING, d STRING, e BIGINT")
+    out = conform(df, {"A": ("a", "bigint"), "B": ("b", "int"), "C": ("c", "int"),
+                       "D": ("d", "int"), "E": ("e", "int"), "F": ("d", None)}).first()
+    assert tuple(out) == (7, -7, 12, None, None, "x")
+
+
+def test_parse_payload_and_dates(spark):
+    import datetime as dt
+
+    from refinery.operators import parse_payload, with_date
+
+    # Made-up event texts, one deliberately cut off.
+    df = spark.createDataFrame([('{"a": 1, "t": "2026-01-01 23:59:59"}',), ('{"a": ',)],
+                               "value STRING")
+    parsed = parse_payload(df, "value", "a INT, t TIMESTAMP").orderBy("value", ascending=False)
+    rows = parsed.collect()
+    assert [r.a for r in rows] == [1, None]
+    dated = with_date(parsed, "t", "d").where("a IS NOT NULL").first()
+    assert dated.d == dt.date(2026, 1, 1)
