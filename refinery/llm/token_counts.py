@@ -21,7 +21,8 @@ SPACE_MARK = "▁"
 #: Frequent words in the broadcast table, and their longest length: at most about 1 MB.
 FREQUENT_WORDS = 20_000
 LONGEST_WORD = 32
-SKETCH_WORDS = 100_000
+SKETCH_WORDS = 50_000
+SKETCH_GROUPS = 16
 REMEMBERED_WORDS = 600_000
 
 _WORDS = re.compile(r" +[^ ]*")
@@ -50,10 +51,17 @@ def spaced_words(text: str) -> list[str]:
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """About the most frequent words between single spaces, over all documents."""
-    word = F.explode(F.split(F.col(text), " ")).alias("word")
-    top = (docs.select(word).where(F.length("word").between(1, LONGEST_WORD))
-           .agg(F.expr(f"approx_top_k(word, {FREQUENT_WORDS}, {SKETCH_WORDS})").alias("top")).first().top)
+    """About the most frequent words between single spaces, over all documents.
+
+    Every task sums its words up in a sketch of bounded size. The sketches are merged in
+    groups first, so that no single task reads those of all tasks.
+    """
+    words = (docs.select(F.explode(F.split(F.col(text), " ")).alias("word"),
+                         (F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
+             .where(F.length("word").between(1, LONGEST_WORD)))
+    parts = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {SKETCH_WORDS})").alias("sketch"))
+    top = (parts.agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_WORDS})").alias("sketch"))
+           .select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT_WORDS})").alias("top")).first().top)
     return [r["item"] for r in top or []]
 
 
