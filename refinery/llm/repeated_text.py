@@ -6,17 +6,20 @@ the whole corpus, every string is filed under the smallest hash among its short
 anchor; equal strings have equal anchors. Neighbouring strings mostly share one, so a text
 becomes few runs, and only runs whose anchor occurs elsewhere are cut out and compared.
 
-Runs with the same anchor meet in one group. Their suffixes are sorted in two stages: those
-smaller than their successors are sorted directly, the rest are induced from them bucket by
-bucket, and neighbours with a common prefix of ``LENGTH`` bytes are equal strings. A very
-frequent anchor is spread over many groups; the first of each string in such a group is
-compared again across the groups, by its digest.
+A run that repeats an earlier run as a whole is known by a hash of its bytes. The first runs
+of different content under one anchor meet in one group. Their suffixes are sorted in two
+stages: those smaller than their successors are sorted directly, the rest are induced from
+them bucket by bucket, and neighbours with a common prefix of ``LENGTH`` bytes are equal
+strings. A very frequent anchor is spread over many groups; the first of each string in such
+a group is compared again across the groups, by its digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b, sha256
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -36,15 +39,27 @@ GROUP_BYTES = 1 << 20
 _PLACE_BITS = np.uint64(20)
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                    0x27D4EB2F165667C5, 0x94D049BB133111EB)]
-_RUN = "anchor long, id long, twin long, start int, n int, spread int"
+_RUN = "anchor long, content int, id long, twin long, start int, n int, spread int"
 
 
-def anchor_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of a text's strings as runs: anchor, first start, number of starts."""
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd factor and of its inverse, for hashes of any range of a piece."""
+    size, factor = PIECE_BYTES + LENGTH, int(_FACTORS[1])
+    each = [np.full(size, f, np.uint64) for f in (factor, pow(factor, -1, 1 << 64))]
+    for powers in each:
+        powers[0] = 1
+    return tuple(np.cumprod(powers, dtype=np.uint64) for powers in each)
+
+
+def anchor_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of a text's strings as runs: anchor, hash of the run, first start, number of starts."""
     parts = []
     for at in range(0, max(len(data) - LENGTH + 1, 0), PIECE_BYTES):
         piece = np.frombuffer(data, np.uint8, min(PIECE_BYTES + LENGTH - 1, len(data) - at), at)
         grams = piece.astype(np.uint64) + np.uint64(1)
+        power, inverse = _powers()
+        sums = np.append(np.uint64(0), np.cumsum(grams * power[:len(grams)] * _FACTORS[2], dtype=np.uint64))
         for k, factor in enumerate(_FACTORS):
             grams = grams[:-(1 << k)] * factor + grams[1 << k:]
         grams ^= grams >> np.uint64(29)
@@ -60,9 +75,12 @@ def anchor_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             keys = np.minimum(keys[:width - CHOICES], keys[CHOICES - width:])
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         places = (keys[starts] & np.uint64((1 << 20) - 1)).astype(np.int64)
-        parts.append((grams[places].view(np.int64), starts + at, np.diff(np.append(starts, len(keys)))))
+        n = np.diff(np.append(starts, len(keys)))
+        content = (sums[starts + n + LENGTH - 1] - sums[starts]) * inverse[starts]
+        parts.append((grams[places].view(np.int64), (content >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                      starts + at, n))
     if not parts:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
@@ -126,11 +144,7 @@ def _repeats(group: pd.DataFrame, spread: bool) -> Iterator[tuple]:
     """
     known = group["slice"].isna()
     yield from group.loc[known, ["id", "twin", "start", "n"]].assign(digest=None).itertuples(index=False, name=None)
-    group = group[~known].sort_values(["id", "twin", "start"]).drop_duplicates(["id", "twin", "start"])
-    first = ~group.duplicated(["anchor", "slice"])
-    for row in group[~first].itertuples():
-        yield row.id, row.twin, row.start, row.n, None
-    rows = group[first]
+    rows = group[~known].sort_values(["id", "twin", "start"]).drop_duplicates(["id", "twin", "start"])
     if not spread:
         rows = rows[rows.duplicated("anchor", keep=False)]
     if rows.empty:
@@ -150,21 +164,22 @@ def _repeats(group: pd.DataFrame, spread: bool) -> Iterator[tuple]:
         yield ids[i], twins[i], begins[i] + k, 1, blake2b(slices[i][k:k + LENGTH], digest_size=16).digest()
 
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """Per document (``id, twin``), the ``starts``: first start and number of repeated strings.
+def repeated_starts(docs: DataFrame, text: str) -> DataFrame:
+    """Per document (``_id, _twin``), its ``repeats``: first start and number of repeated strings.
 
-    ``docs`` has ``id, twin, text``. Documents without repeats have no row.
+    ``docs`` has the columns ``_id, _twin`` and the text. Documents without repeats have no row.
     """
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [anchor_runs((t or "").encode("utf-8", "replace")) for t in batch["text"]]
-            sizes = [len(anchors) for anchors, _, _ in found]
+            sizes = [len(f[0]) for f in found]
             out = pd.DataFrame({"anchor": np.concatenate([f[0] for f in found]),
+                                "content": np.concatenate([f[1] for f in found]),
                                 "id": np.repeat(batch["id"].to_numpy(), sizes),
                                 "twin": np.repeat(batch["twin"].to_numpy(), sizes),
-                                "start": np.concatenate([f[1] for f in found]),
-                                "n": np.concatenate([f[2] for f in found]), "spread": 0})
+                                "start": np.concatenate([f[2] for f in found]),
+                                "n": np.concatenate([f[3] for f in found]), "spread": 0})
             _, which, times = np.unique(out["anchor"], return_inverse=True, return_counts=True)
             often = np.flatnonzero(times[which] > FREQUENT)
             if len(often):
@@ -179,15 +194,22 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
         columns = ["anchor", "id", "twin", "start", "n", "spread", "slice"]
         for batch in batches:
             rows = []
-            for key, twin, text, wanted in zip(batch["id"], batch["twin"], batch["text"], batch["runs"]):
+            for key, twin, text, wanted in zip(batch["_id"], batch["_twin"], batch["text"], batch["runs"]):
                 data = text.encode("utf-8", "replace")
-                rows += [(r["anchor"], key, twin, r["start"], r["n"], r["spread"],
-                          data[r["start"]:r["start"] + r["n"] + LENGTH - 1]) for r in wanted]
-            out = pd.DataFrame(rows, columns=columns).sort_values(["id", "twin", "start"])
-            out = out.drop_duplicates(["id", "twin", "start"])
-            # Copies inside one batch are settled here, before their bytes are shuffled.
-            out.loc[out.duplicated(["anchor", "slice"]), "slice"] = None
-            yield out
+                begin = end = 0
+                for r in sorted(wanted, key=itemgetter("start")):
+                    start, n = r["start"], r["n"]
+                    if r["anchor"] is not None:
+                        rows.append((r["anchor"], key, twin, start, n, r["spread"], data[start:start + n + LENGTH - 1]))
+                    elif start == end:
+                        end = start + n
+                    else:
+                        if end > begin:
+                            rows.append((key ^ begin, key, twin, begin, end - begin, 0, None))
+                        begin, end = start, start + n
+                if end > begin:
+                    rows.append((key ^ begin, key, twin, begin, end - begin, 0, None))
+            yield pd.DataFrame(rows, columns=columns)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["id", "twin", "start", "n", "digest"]
@@ -214,20 +236,28 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
             for part in _by_spread(kept, parted):
                 yield result(*part)
 
-    anchored = docs.mapInPandas(runs, _RUN).withColumn("salt", F.greatest("spread", F.lit(0)))
-    times = F.count("*").over(Window.partitionBy("anchor", "salt"))
-    shared = (anchored.withColumn("times", times).where("times > 1 or spread != 0")
-              .groupBy("id", "twin").agg(F.collect_set(F.struct("anchor", "start", "n", "spread")).alias("runs")))
-    slices = (docs.join(shared, ["id", "twin"])
-              .mapInPandas(cut_out, f"{_RUN}, slice binary")
-              .withColumn("salt", F.greatest("spread", F.lit(0)))
-              .repartition("anchor", "salt").sortWithinPartitions("anchor", "salt", "id", "twin", "start"))
+    salt = F.greatest("spread", F.lit(0)).alias("salt")
+    group, place = ["anchor", "salt"], ["id", "twin", "start"]
+    copies = Window.partitionBy(*group, "content", "n")
+    first = F.rank().over(copies.orderBy(*place)) == 1
+    firsts = F.sum(F.col("first").cast("int")).over(Window.partitionBy(*group))
+    run = F.struct(F.when(F.col("first"), F.col("anchor")).alias("anchor"), "start", "n", "spread")
+    shared = (docs.select(F.col("_id").alias("id"), F.col("_twin").alias("twin"), F.col(text).alias("text"))
+              .mapInPandas(runs, _RUN).select("*", salt).repartition(*group)
+              .withColumn("first", first).withColumn("firsts", firsts)
+              .where("not first or firsts > 1 or spread != 0")
+              .groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin")).agg(F.collect_set(run).alias("runs")))
+    # All columns go along, so that this join and the caller's share one exchange of the texts.
+    slices = (docs.join(shared, ["_id", "_twin"]).withColumnRenamed(text, "text")
+              .mapInPandas(cut_out, "anchor long, id long, twin long, start int, n int, spread int, slice binary")
+              .select("*", salt).repartition(*group).sortWithinPartitions(*group, *place))
     found = slices.mapInPandas(compare, "id long, twin long, start int, n int, digest binary")
-    place = F.rank().over(Window.partitionBy("digest").orderBy("id", "twin", "start"))
-    again = found.where("digest is not null").withColumn("place", place).where("place > 1")
-    known = found.where("digest is null").select("id", "twin", "start", "n")
-    return (known.union(again.select("id", "twin", "start", "n"))
-            .groupBy("id", "twin").agg(F.collect_list(F.struct("start", "n")).alias("starts")))
+    # Known repeats get a key of their own, so that all rows take one way, computed once.
+    key = F.coalesce("digest", F.to_binary(F.concat_ws(",", "id", "twin", "start"), F.lit("utf-8")))
+    place = F.rank().over(Window.partitionBy(key).orderBy("id", "twin", "start"))
+    return (found.withColumn("place", place).where("digest is null or place > 1")
+            .groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin"))
+            .agg(F.collect_list(F.struct("start", "n")).alias("repeats")))
 
 
 def _by_spread(rows: pd.DataFrame, parted: tuple | None) -> Iterator[tuple[pd.DataFrame, bool]]:
@@ -268,11 +298,8 @@ def with_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
     unique = docs.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").isEmpty()
     named = docs.withColumns({"_id": key, "_twin": F.lit(0).cast("long") if unique else F.xxhash64(text)})
-    own = named.where(F.length(text) > 0).select(
-        F.col("_id").alias("id"), F.col("_twin").alias("twin"), F.col(text).alias("text"))
-    repeats = repeated_starts(own).select(
-        F.col("id").alias("_id"), F.col("twin").alias("_twin"), F.col("starts").alias("repeats"))
-    return named.drop("repeats").join(repeats, ["_id", "_twin"], "left").drop("_id", "_twin")
+    named = named.drop("repeats", "runs")
+    return named.join(repeated_starts(named, text), ["_id", "_twin"], "left").drop("_id", "_twin")
 
 
 def kept_text(text: Column, repeats: Column) -> Column:
