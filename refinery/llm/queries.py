@@ -92,9 +92,8 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Piece numbers of every document, and the text that they decode to."""
     model = tokenizer_model()
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    encoded = sentencepiece_codec.encode_documents(docs, model)
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                          sentencepiece_codec.decode_column(spark, F.col("piece_ids"), model).alias("decoded"))
+    encoded = sentencepiece_codec.encode_documents(docs, model, decoded="decoded")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decoded")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

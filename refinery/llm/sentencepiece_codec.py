@@ -8,8 +8,8 @@ A giant text is cut into chunks, which tasks handle apart. The state at a cut is
 that lies across it. Each chunk yields its max-plus transfer matrix: which piece may leave
 it for every piece that may enter it. Multiplying the matrices gives the true state at every
 cut, and each chunk is then traced back alone. Words are independent of one another, so the
-lattice is only searched in the words that a cut divides; whole words are encoded once per
-worker and remembered.
+lattice is only searched in the words that a cut divides, and the library encodes the words
+between them. A text of one chunk has no cuts.
 """
 
 from __future__ import annotations
@@ -20,18 +20,18 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from refinery.session import ensure_checkpoint_dir
 
 MARK = "▁"
 #: Texts of more characters are encoded in chunks of this size.
 CHUNK_CHARS = 1 << 15
-REMEMBERED_WORDS = 600_000
-
-_WORD = re.compile(f"{MARK}+[^{MARK}]*")
+ROWS_AT_ONCE = 500
 
 #: A state at a cut: characters of the piece before it and after it.
 State = tuple[int, int]
@@ -51,7 +51,6 @@ class Codec:
                          else b"" if special[i] else self.model.id_to_piece(i).replace(MARK, " ").encode()
                          for i in size]
         self.follows = lru_cache(1 << 18)(self._follows)
-        self.words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text: the best-scored neighbours merge first, from the left."""
@@ -75,14 +74,10 @@ class Codec:
 
     def encode_words(self, marked: str) -> bytes:
         """Numbers (4 bytes each) of a text of whole words, each with its marks in front."""
-        words = _WORD.findall(marked)
-        new = [w for w in set(words) if w not in self.words]
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words, new = {}, list(set(words))
         # The model puts one mark before its input; a lone mark would be an empty input.
-        for word, numbers in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)):
-            self.words[word] = np.array(numbers, "<i4").tobytes() if len(word) > 1 else self.piece_bytes(MARK)
-        return b"".join(map(self.words.__getitem__, words))
+        if marked == MARK:
+            return self.piece_bytes(MARK)
+        return np.array(self.model.encode(marked[1:]), "<i4").tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Numbers of a whole text; none for null or empty."""
@@ -115,9 +110,13 @@ class Codec:
 
     def _spans(self, left: str, body: str) -> tuple[int | None, int | None]:
         """First and last start of a word in the body."""
-        starts = [m.start() + 1 for m in re.finditer(f"[^{MARK}]{MARK}", left[-1:] + body)]
-        starts = [s - len(left[-1:]) for s in starts]
-        return (0 if not left else starts[0] if starts else None), (starts[-1] if starts else None if left else 0)
+        seen = left[-1:] + body
+        first = re.search(f"[^{MARK}]{MARK}", seen)
+        if not first:
+            return (None, None) if left else (0, 0)
+        final = len(seen.rstrip(MARK)) if seen.endswith(MARK) else seen.rindex(MARK)
+        final = len(seen[:final].rstrip(MARK))
+        return (first.start() + 1 - len(left[-1:]) if left else 0), final - len(left[-1:])
 
     def _exits(self, last: dict[int, str], size: int, end: bool) -> dict[State, int]:
         """States at the body's end that the paths reach, with the place where they do."""
@@ -191,27 +190,39 @@ def true_states(matrices: list[list[tuple[State, State]]]) -> list[tuple[State,
 
 
 def encode_documents(docs: DataFrame, model: bytes, text: str = "text", to: str = "piece_ids",
-                     chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+                     decoded: str | None = None, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``docs`` with the piece numbers of each text, equal to the model's own encoding.
 
-    Null and empty texts have an empty array; a column named ``to`` is replaced. Giant texts
-    that repeat are encoded once.
+    Null and empty texts have an empty array. ``decoded`` names a further column for the text
+    that the numbers decode to, a round trip. Columns with these names are replaced. Giant
+    texts that repeat are encoded once.
     """
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(model)
+    docs = docs.drop(to, *[decoded] * bool(decoded))
+    schema = StructType([*docs.schema.fields, StructField(to, ArrayType(IntegerType()))])
+    if decoded:
+        schema = schema.add(decoded, StringType())
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(content.value)
-        return pd.Series([codec.encode(t) for t in texts], dtype=object)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                ids = [codec.encode(t) for t in rows.column(text).to_pylist()]
+                columns = [*rows.columns, pa.array(ids, pa.list_(pa.int32()))]
+                if decoded:
+                    columns.append(pa.array([codec.decode(i) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     giant = F.coalesce(F.length(text) > chunk_chars, F.lit(False))
-    short = docs.where(~giant).withColumn(to, encode(F.col(text)))
-    long = docs.where(giant).drop(to).withColumn("_text_key", F.sha2(text, 256))
+    short = docs.where(~giant).mapInArrow(encode, schema)
+    long = docs.where(giant).withColumn("_text_key", F.sha2(text, 256))
     ids = _encode_giants(long.select("_text_key", F.col(text).alias("text")), content, chunk_chars)
-    joined = long.join(ids.withColumnRenamed("ids", to), "_text_key").select(
-        *[F.col(f"`{c}`") for c in short.columns])
-    return short.union(joined)
+    joined = long.join(ids.withColumnRenamed("ids", to), "_text_key")
+    if decoded:
+        joined = joined.withColumn(decoded, decode_column(spark, F.col(to), model))
+    return short.union(joined.select(*[F.col(f"`{c}`") for c in short.columns]))
 
 
 def _encode_giants(texts: DataFrame, content, chunk_chars: int) -> DataFrame:
