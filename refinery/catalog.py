@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "genre_silver": genres.genre_silver,
     "movie_genre_bridge": genres.movie_genre_bridge,
     "genre_payload_join": genres.genre_payload_join,
+    "genre_payload_pairs": genres.genre_payload_pairs,
     "genre_movie_counts": genres.genre_movie_counts,
     "genre_name_variants": genres.genre_name_variants,
     "genre_finance": genres.genre_finance,

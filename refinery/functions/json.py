@@ -23,12 +23,33 @@ def parse_event(value: Column | str) -> Column:
     """Parse an event text into a struct of raw field texts plus ``_corrupt_record``.
 
     A text that is not one JSON object yields NULL fields and a non-null
-    ``_corrupt_record`` (or a NULL struct for an empty text).
+    ``_corrupt_record`` (or a NULL struct for an empty text). The parser stops after the
+    first object; :func:`has_more_text` tells whether more text follows.
     """
     return F.from_json(_col(value), EVENT_TEXT_SCHEMA,
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def single_variant(text: Column | str) -> Column:
+    """The VARIANT of a text that is exactly one JSON value; NULL for any other text.
+
+    Parsers stop after the first value, so the text is read as the only element of an array.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]"))),
+                               "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
+def has_more_text(text: Column | str) -> Column:
+    """True when non-blank text could follow a first JSON object in ``text``.
+
+    Cheap for the usual flat object, whose only closing brace is its last character.
+    """
+    text = _col(text)
+    return F.when(F.regexp_like(text, F.lit(r"^[^}]*\}\s*$")), F.lit(False)).otherwise(
+        single_variant(text).isNull())
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when ``parsed`` (from :func:`parse_event`) came from a valid JSON object."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
@@ -39,12 +60,11 @@ def device_text(parsed: Column) -> Column:
     return parsed["device_id"]
 
 
-def json_kind(value: Column) -> Column:
+def json_kind(value: Column, text: Column) -> Column:
     """Kind of a VARIANT value: array, boolean, fraction, integer, object or string.
 
-    JSON null gives NULL. Integers beyond 64 bits arrive as a DECIMAL with scale 0
-    and still count as integers; any number with a fraction part or an exponent is a
-    fraction.
+    JSON null gives NULL. VARIANT drops trailing zeros, so a number's kind is read from its
+    ``text``: any number written with a fraction part or an exponent is a fraction.
     """
     type_name = F.schema_of_variant(value)
     return (
@@ -53,9 +73,8 @@ def json_kind(value: Column) -> Column:
         .when(type_name.startswith("ARRAY"), F.lit("array"))
         .when(type_name == "BOOLEAN", F.lit("boolean"))
         .when(type_name == "STRING", F.lit("string"))
-        .when(type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
-        .when(type_name.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
-        .when(type_name.startswith("DECIMAL") | type_name.isin("DOUBLE", "FLOAT"),
-              F.lit("fraction"))
+        .when(type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT")
+              | type_name.startswith("DECIMAL"),
+              F.when(text.rlike("[.eE]"), F.lit("fraction")).otherwise(F.lit("integer")))
         .otherwise(F.lower(type_name))
     )

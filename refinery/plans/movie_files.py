@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from refinery.functions.json import json_kind
+from refinery.functions.json import json_kind, single_variant
 from refinery.operators.envelope import stamp_ingest, unnest_envelope
 from refinery.plans.movie_model import PAYLOAD
 from refinery.sources.documents import feed_documents, infer_document_schema, parse_documents
@@ -39,7 +39,7 @@ def file_manifest(spark: SparkSession, tables_dir: str, contains: str = FEED_MAR
 
 def _document(body: Column) -> tuple[Column, Column]:
     """(parsed VARIANT, its 'movie' array as an array of VARIANT)."""
-    doc = F.try_parse_json(body)
+    doc = single_variant(body)
     records = F.try_variant_get(doc, "$.movie", "array<variant>")
     return doc, records
 
@@ -88,10 +88,12 @@ def corrupt_movie_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def field_profile(files: DataFrame) -> DataFrame:
     """Per record key: records having it, non-null values, and the JSON kinds seen."""
     doc, records = _document(F.col("body"))
-    recs = feed_documents(files).select(F.explode(records).alias("rec"))
+    texts = F.from_json("body", "movie array<map<string,string>>")["movie"]
+    recs = feed_documents(files).select(F.posexplode(records).alias("place", "rec"), texts.alias("texts"))
     as_map = F.try_variant_get(F.col("rec"), "$", "map<string,variant>")
-    entries = recs.select(F.explode(as_map).alias("field", "value"))
-    kind = json_kind(F.col("value"))
+    entries = (recs.select(F.get("texts", F.col("place")).alias("text"), as_map.alias("values"))
+               .select("text", F.explode("values").alias("field", "value")))
+    kind = json_kind(F.col("value"), F.col("text")[F.col("field")])
     return entries.groupBy("field").agg(
         F.count(F.lit(1)).alias("present"),
         F.count(kind).alias("non_null"),

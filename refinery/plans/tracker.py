@@ -122,16 +122,24 @@ def tracker_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_tracker_job(store: TableStore, bronze: DataFrame, users: DataFrame) -> DataFrame:
     """Full run: silver of clean events, marks, repairs appended, repaired marked.
 
-    Repairs are derived from the stored marked version, so re-deriving them for
-    the final marks after the append reads the same rows.
+    A second run on the same store appends only events that silver does not hold yet;
+    repeated new rows of one run are all kept.
     """
+    rerun = store.exists(SILVER)
     parsed = parsed_events(with_status(bronze, NEW))
-    store.append(to_silver(parsed), SILVER, partition_by=PARTITION, register=False)
+    append_absent(store, to_silver(parsed), SILVER, VALUE, partition_by=PARTITION, register=False)
     marked = store.write_version(mark_events(bronze), BRONZE)
-    repaired = repair_events(with_status(marked, QUARANTINED), users)
-    store.append(repaired, SILVER, partition_by=PARTITION, register=False)
+    repaired = store.write_version(repair_events(with_status(marked, QUARANTINED), users),
+                                   "tracker_repaired", register=False)
+    if rerun:
+        append_absent(store, repaired, SILVER, VALUE, partition_by=PARTITION, register=False)
+    else:
+        store.append(repaired, SILVER, partition_by=PARTITION, register=False)
     done = repaired.select(VALUE, F.lit(LOADED).alias("new_status"))
-    store.write_version(merge_status(marked, done, VALUE), BRONZE)
+    # Loaded rows stay as they are, so only the others meet the repaired events.
+    loaded = F.col("status") == LOADED
+    merged = merge_status(marked.where(~F.coalesce(loaded, F.lit(False))), done, VALUE)
+    store.write_version(merged.unionByName(marked.where(loaded)), BRONZE)
     return store.read(SILVER).select(*SILVER_COLUMNS)
 
 
@@ -150,9 +158,14 @@ def tracker_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     new rows of one run are all kept.
     """
     store = TableStore.for_run(spark, "tracker_incremental_run")
-    bronze = load_table(spark, tables_dir, BRONZE)
-    store.append(to_silver(parsed_events(with_status(bronze, LOADED))), SILVER,
-                 partition_by=PARTITION, register=False)
+    return run_tracker_increment(store, load_table(spark, tables_dir, BRONZE))
+
+
+def run_tracker_increment(store: TableStore, bronze: DataFrame) -> DataFrame:
+    """The incremental run on a store, which may hold what a stopped run left; returns the new rows."""
+    if not store.exists(SILVER):
+        store.append(to_silver(parsed_events(with_status(bronze, LOADED))), SILVER,
+                     partition_by=PARTITION, register=False)
     appended = append_absent(store, to_silver(parsed_events(with_status(bronze, NEW))),
                              SILVER, VALUE, partition_by=PARTITION, register=False)
     store.write_version(mark_events(bronze), BRONZE)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.functions.json import device_text, is_json_object, parse_event
+from refinery.functions.json import device_text, has_more_text, is_json_object, parse_event
 from refinery.functions.numbers import is_int32_text
 from refinery.functions.time import parse_utc_timestamp, utc_date
 from refinery.operators.status import LOADED, QUARANTINED, mark_by_rule
@@ -26,7 +26,7 @@ def parsed_events(df: DataFrame) -> DataFrame:
     out = df.withColumn("_e", e)
     out = out.select(
         "*",
-        is_json_object(F.col("_e")).alias("_valid"),
+        (is_json_object(F.col("_e")) & ~has_more_text(VALUE)).alias("_valid"),
         device_text(F.col("_e")).alias("_device"),
         F.col("_e.steps").try_cast("int").alias("_steps"),
         parse_utc_timestamp(F.col("_e.time")).alias("_eventtime"),

@@ -9,6 +9,7 @@ one-document-per-line copy of the bodies in the shared work folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,7 +68,9 @@ def infer_document_schema(spark: SparkSession, documents: DataFrame,
      .write.mode("overwrite").text(stage))
     try:
         inferred = spark.read.option("mode", "PERMISSIVE").json(stage).schema
-    except Exception as err:  # no non-blank document at all
+    except AnalysisException as err:  # no non-blank document at all
+        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         raise ValueError("no document to infer a schema from; pass a schema") from err
     fields = [f for f in inferred.fields if f.name != "_corrupt_record"]
     return StructType(fields)

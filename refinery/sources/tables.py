@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from refinery.session import new_run_folder
@@ -38,6 +40,20 @@ def read_records(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).json(path)
 
 
+#: Conditions under which a folder simply holds no table yet; any other error is a failed read.
+_NO_TABLE = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """Schema of the Parquet table at ``path``; None if there is none. Failed reads raise."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as err:
+        if err.getCondition() in _NO_TABLE:
+            return None
+        raise
+
+
 def _check_append_schema(spark: SparkSession, df: DataFrame, path: str,
                          existing: StructType | None = None) -> None:
     """Refuse an append whose columns or types differ from the stored table.
@@ -46,9 +62,8 @@ def _check_append_schema(spark: SparkSession, df: DataFrame, path: str,
     ``existing`` saves a listing when the caller knows the stored schema.
     """
     if existing is None:
-        try:
-            existing = spark.read.parquet(path).schema
-        except Exception:  # the table does not exist yet: the append creates it
+        existing = stored_schema(spark, path)
+        if existing is None:  # the append creates the table
             return
     # Types are compared without nullability, which Parquet does not keep exactly.
     incoming = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -109,6 +124,10 @@ def partition_last(schema: StructType, partition_by: str | list[str] | None) ->
     return StructType(data + parts)
 
 
+#: Table of a store's finished versions.
+VERSION_LOG = "finished_versions"
+
+
 class TableStore:
     """Folder of tables for one job, with versioned writes and catalog names.
 
@@ -145,15 +164,24 @@ class TableStore:
         into this store's folder (so a restarted job finds its own appends)."""
         if table in self._current:
             return True
-        path = self.path(table)
-        try:
-            schema = self.spark.read.parquet(path).schema
-        except Exception:  # nothing stored there yet
+        path, version = self._newest_version(table) or (self.path(table), 0)
+        schema = stored_schema(self.spark, path)
+        if schema is None:
             return False
+        self._version[table] = version
         self._current[table] = path
         self._schema[table] = schema
         return True
 
+    def _newest_version(self, table: str) -> tuple[str, int] | None:
+        """Path and number of the last version that was written to its end, if any."""
+        log = f"{self.root}/{VERSION_LOG}"
+        if stored_schema(self.spark, log) is None:
+            return None
+        done = (self.spark.read.parquet(log).where(F.col("table") == table)
+                .orderBy(F.desc("version"), F.desc("written")).first())
+        return (f"{self.root}/{table}/{done.folder}", done.version) if done else None
+
     def read(self, table: str) -> DataFrame:
         path = self._current.get(table)
         if path is None:
@@ -165,9 +193,16 @@ class TableStore:
                       partition_by: str | list[str] | None = None,
                       register: bool = True) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and make it current."""
-        n = self._version.get(table, 0) + 1
-        path = f"{self.root}/{table}/v-{n:05d}-{uuid.uuid4().hex[:8]}"
+        if table not in self._version:
+            self._version[table] = (self._newest_version(table) or ("", 0))[1]
+        n = self._version[table] + 1
+        folder = f"v-{n:05d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{table}/{folder}"
         write_table(df, path, "overwrite", partition_by)
+        # Logged only now, so that a restarted job never takes up half a version.
+        self.spark.range(1).select(
+            F.lit(table).alias("table"), F.lit(n).alias("version"), F.lit(folder).alias("folder"),
+            F.current_timestamp().alias("written")).write.mode("append").parquet(f"{self.root}/{VERSION_LOG}")
         self._version[table] = n
         self._current[table] = path
         self._schema[table] = partition_last(df.schema, partition_by)

@@ -39,7 +39,9 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema=None) -> Dat
     """Stream the files of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     if schema is None:
         schema = _schema(spark, tables_dir, name)
-    return stream_files_table(spark, tables_dir, schema, glob=f"{name}.parquet")
+    # A stream reads a folder, not one file. As a pattern, the path fits a table stored as
+    # one file and one stored as a folder of part files.
+    return stream_files_table(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def _schema(spark: SparkSession, tables_dir: str, name: str):
