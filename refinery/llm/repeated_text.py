@@ -199,7 +199,7 @@ def repeated_starts(docs: DataFrame, text: str) -> DataFrame:
                 begin = end = 0
                 for r in sorted(wanted, key=itemgetter("start")):
                     start, n = r["start"], r["n"]
-                    if r["anchor"] is not None:
+                    if r["first"]:
                         rows.append((r["anchor"], key, twin, start, n, r["spread"], data[start:start + n + LENGTH - 1]))
                     elif start == end:
                         end = start + n
@@ -241,7 +241,9 @@ def repeated_starts(docs: DataFrame, text: str) -> DataFrame:
     copies = Window.partitionBy(*group, "content", "n")
     first = F.rank().over(copies.orderBy(*place)) == 1
     firsts = F.sum(F.col("first").cast("int")).over(Window.partitionBy(*group))
-    run = F.struct(F.when(F.col("first"), F.col("anchor")).alias("anchor"), "start", "n", "spread")
+    # Known repeats need no anchor; without one they take less room and join into long runs.
+    run = F.struct("first", F.when(F.col("first"), F.col("anchor")).otherwise(0).alias("anchor"), "start", "n",
+                   "spread")
     shared = (docs.select(F.col("_id").alias("id"), F.col("_twin").alias("twin"), F.col(text).alias("text"))
               .mapInPandas(runs, _RUN).select("*", salt).repartition(*group)
               .withColumn("first", first).withColumn("firsts", firsts)
