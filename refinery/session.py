@@ -7,6 +7,7 @@ folder is set here only when the session has none (as in local tests).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -60,6 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="refinery-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
