@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.session import ensure_checkpoint_dir
+from refinery.session import new_run_folder
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
@@ -126,6 +126,13 @@ def _moments(rows: DataFrame, names: list[str]) -> DataFrame:
         F.array(*[F.avg(F.col(a) * F.col(b)) for a in names for b in names]).alias("products"))
 
 
+def _stored(groups: DataFrame) -> DataFrame:
+    """The rows as a stored table: its known size lets Spark broadcast it only if it is small."""
+    path = new_run_folder(groups.sparkSession, "quality-rules")
+    groups.write.parquet(path)
+    return groups.sparkSession.read.schema(groups.schema).parquet(path)
+
+
 def reject_outliers(counted: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """``counted`` (with the columns of ``COUNTS``) plus ``distance`` and ``outlier``.
 
@@ -133,7 +140,6 @@ def reject_outliers(counted: DataFrame, lang: str = "lang", source: str = "sourc
     pooling are no outliers; null languages and sources are groups like any other.
     ``counted`` is read several times, so it should be a stored table.
     """
-    ensure_checkpoint_dir(counted.sparkSession)
     names = list(SPREAD)
     usable = counted.where(~base_failed())
     sizes = (usable.groupBy(F.col(lang).alias("l"), F.col(source).alias("s"))
@@ -143,19 +149,20 @@ def reject_outliers(counted: DataFrame, lang: str = "lang", source: str = "sourc
     group = (F.when(F.col("own"), F.to_json(F.struct("l", "s")))
              .when(F.col("pooled"), F.to_json(F.struct("l"))).otherwise("rest"))
     groups = (sizes.join(rest, F.col("l").eqNullSafe(F.col("pool")), "left")
-              .select("l", "s", group.alias("group")).checkpoint())
+              .select("l", "s", group.alias("group")))
+    groups = _stored(groups)
     rows = (counted.join(groups, F.col(lang).eqNullSafe(F.col("l")) & F.col(source).eqNullSafe(F.col("s")), "left")
             .drop("l", "s").withColumns(vector()))
     sample = rows.where(~base_failed()).select("group", *names)
     # Start from medians and the floor of the spread: both withstand a large bad minority.
     start = sample.groupBy("group").agg(F.array(*[F.percentile_approx(n, 0.5, 1000) for n in names]).alias("centre"))
     flat = [float(x) for x in np.diag([SPREAD[n] ** -2 for n in names]).ravel()]
-    estimate = start.withColumn("inverse", F.array(*map(F.lit, flat))).checkpoint()
+    estimate = _stored(start.withColumn("inverse", F.array(*map(F.lit, flat))))
     for _ in range(STEPS):
         near = sample.join(estimate, "group").withColumn("d", _distance(names))
         cuts = near.groupBy("group").agg(F.percentile_approx("d", BULK, 1000).alias("cut"))
         bulk = near.join(cuts, "group").where("d <= cut")
-        estimate = _estimate(_moments(bulk, names), names).checkpoint()
+        estimate = _stored(_estimate(_moments(bulk, names), names))
     distance = F.sqrt(F.greatest(_distance(names), F.lit(0.0)))
     return (rows.join(estimate, "group", "left").withColumn("distance", distance)
             .withColumn("outlier", F.coalesce(F.col("distance") > MAX_DISTANCE, F.lit(False)))
