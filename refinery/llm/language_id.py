@@ -26,7 +26,7 @@ MIN_SHARE = 2e-5
 #: Slots and hashes per n-gram: about 0.2% false positives with a full set of n-grams.
 SLOT_BITS = 20
 HASHES = 3
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 17
 UNKNOWN = "und"
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))

@@ -50,7 +50,7 @@ class Codec:
         self.surfaces = [bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i)
                          else b"" if special[i] else self.model.id_to_piece(i).replace(MARK, " ").encode()
                          for i in size]
-        self.follows = lru_cache(1 << 18)(self._follows)
+        self.follows = lru_cache(1 << 15)(self._follows)
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text: the best-scored neighbours merge first, from the left."""
