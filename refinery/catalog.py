@@ -21,6 +21,7 @@ from refinery.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "movie_silver": movies.movie_silver,
+    "movie_silver_language_clean": movies.movie_silver_language_clean,
     "movie_bronze_status": movies.movie_bronze_status,
     "movie_runtime_repair": movies.movie_runtime_repair,
     "movie_bronze_final_status": movies.movie_bronze_final_status,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.numbers import int32_or_null
@@ -13,6 +13,11 @@ from refinery.sources.tables import TableStore, load_table
 BRONZE = "movie_bronze"
 
 
+def normalized_code(code: Column) -> Column:
+    """A language code without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(code, r"^\s+|\s+$", ""))
+
+
 def language_rows(bronze: DataFrame) -> DataFrame:
     """Distinct (movie_id, movie_title, OriginalLanguage, payload) of new records."""
     return new_movies(bronze).select(PAYLOAD).dropDuplicates().select(
@@ -47,7 +52,7 @@ def language_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("_rows").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("payloads")).select(
         "language",
-        F.lower(F.regexp_replace("language", r"^\s+|\s+$", "")).alias("normalized"),
+        normalized_code(F.col("language")).alias("normalized"),
         "rows", "payloads")
 
 
@@ -64,8 +69,7 @@ def language_dimension(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"))
     per_spelling = per_payload.groupBy("spelling").agg(
         F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_payloads"))
-    normalized = F.lower(F.regexp_replace("spelling", r"^\s+|\s+$", ""))
-    return per_spelling.groupBy(normalized.alias("language")).agg(
+    return per_spelling.groupBy(normalized_code(F.col("spelling")).alias("language")).agg(
         F.array_sort(F.collect_list("spelling")).alias("variants"),
         F.sum("_rows").cast("bigint").alias("rows"),
         F.sum("_payloads").cast("bigint").alias("payloads"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from refinery.operators.quality import audit, complete_rows, ordered
 from refinery.operators.status import LOADED, QUARANTINED, mark_by_rule, with_status
 from refinery.plans.incremental import append_absent
+from refinery.plans.language import language_dimension, normalized_code
 from refinery.plans.movie_model import (
     PAYLOAD,
     distinct_payloads,
@@ -91,6 +92,19 @@ def run_movie_job(store: TableStore, bronze: DataFrame) -> MovieRun:
     return MovieRun(store.read(SILVER), marked, repaired, final)
 
 
+def with_clean_language(silver: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Silver with ``OriginalLanguage`` before the payload, as the dimension's normalized code.
+
+    Spellings that the dimension lacks are normalized by the same rule; no row is lost or
+    doubled, since a spelling belongs to one code.
+    """
+    delivered = field("OriginalLanguage")
+    codes = dimension.select(F.explode("variants").alias("_spelling"), F.col("language").alias("_code"))
+    return silver.join(codes, delivered == F.col("_spelling"), "left").select(
+        *[c for c in silver.columns if c != PAYLOAD],
+        F.coalesce("_code", normalized_code(delivered)).alias("OriginalLanguage"), PAYLOAD)
+
+
 # ---- jobs over a folder of input tables -------------------------------------------
 
 
@@ -101,6 +115,15 @@ def movie_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordered(run.silver, "movie_id", descending=True)
 
 
+def movie_silver_language_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie silver with normalized original languages, written as a table of its own."""
+    store = TableStore.for_run(spark, "movie_silver_language_clean")
+    bronze = load_table(spark, tables_dir, BRONZE)
+    silver = run_movie_job(store, bronze).silver
+    return store.overwrite(with_clean_language(silver, language_dimension(bronze)),
+                           "movie_silver_language_clean")
+
+
 def movie_bronze_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze after validation and before repair, written as a new version."""
     store = TableStore.for_run(spark, "movie_bronze_status")
