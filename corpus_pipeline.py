@@ -27,10 +27,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies."""
     groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
-    kept = groups.where("keeper").select(F.col("doc_id").alias("_id"), "fingerprint").distinct()
-    printed = docs.withColumn("_print", simhash.fingerprint(F.col("text"), queries.SHINGLE_WORDS))
-    same = printed["doc_id"].eqNullSafe(kept["_id"]) & (printed["_print"] == kept["fingerprint"])
-    return printed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_print"]).drop("_print")
+    kept = (groups.where("keeper").groupBy("doc_id", "fingerprint").agg(F.min("text_hash").alias("_kept"))
+            .select(F.col("doc_id").alias("_id"), "_kept"))
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    same = hashed["doc_id"].eqNullSafe(kept["_id"]) & (hashed["_hash"] == kept["_kept"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -139,15 +139,16 @@ def _subsets(size: int) -> list[tuple[int, ...]]:
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """Columns ``doc_id, fingerprint (long), component_id, keeper`` for every row of ``docs``.
+    """Columns ``doc_id, text_hash, fingerprint (long), component_id, keeper`` per row of ``docs``.
 
     Fingerprints link at ``max_bits`` or fewer differing bits; ``component_id`` is the
     smallest id in the linked group. ``keeper`` marks the rows with that id and the smallest
     such fingerprint, so one document of each group (rows that repeat it share the mark).
     Null ids never name a group that has another; texts without words have fingerprint 0.
+    ``text_hash`` is the text's ``xxhash64``, to find a row again where ids repeat.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    printed = docs.select(F.col(doc_id).alias("doc_id"),
+    printed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                           fingerprint(F.col(text), shingle_words).alias("print")).checkpoint()
     firsts = printed.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected_components(near_links(firsts.select("print"), max_bits)).checkpoint()
@@ -159,6 +160,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, doc_id:
                  .alias("kept_print")))
     named = grouped.join(best, "root").select("print", "component_id", "kept_print")
     return (printed.join(named, "print")
-            .select("doc_id", F.col("print").alias("fingerprint"), "component_id",
+            .select("doc_id", "text_hash", F.col("print").alias("fingerprint"), "component_id",
                     ((F.col("print") == F.col("kept_print"))
                      & F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("keeper")))
