@@ -13,12 +13,26 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    NullType,
+    NumericType,
+    StructField,
+    StructType,
+)
 
 from refinery.functions.json import json_kind, single_variant
 from refinery.operators.envelope import stamp_ingest, unnest_envelope
 from refinery.plans.movie_model import PAYLOAD
-from refinery.sources.documents import feed_documents, infer_document_schema, parse_documents
+from refinery.sources.documents import (
+    feed_documents,
+    infer_document_schema,
+    parse_documents,
+    read_landing_texts,
+    settled_type,
+)
 from refinery.sources.files import manifest_of_texts
 from refinery.sources.tables import TableStore, load_table, register_table, write_table
 
@@ -107,19 +121,25 @@ def movie_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_documents(spark: SparkSession, files: DataFrame, source: str = DEFAULT_SOURCE,
                      at: dt.datetime | None = None,
-                     schema: StructType | None = None) -> DataFrame:
+                     schema: StructType | None = None,
+                     stored: DataType | None = None) -> DataFrame:
     """Bronze rows from feed documents: one per element of each file's movie array.
 
     Without a declared ``schema`` the payload schema is inferred over all feed files
-    (every key seen, fields in name order, extra keys kept). Invalid, empty or
+    (every key seen, fields in name order, extra keys kept) and widened to hold the
+    ``stored`` payload type of a table that will take the rows. Invalid, empty or
     record-less bodies give no rows and no error.
     """
     feed = feed_documents(files).select("body")
     if schema is None:
-        schema = infer_document_schema(spark, feed)
+        schema = infer_document_schema(feed)
         if "movie" not in schema.fieldNames():
             raise ValueError("no readable feed document holds a 'movie' array; "
                              "pass the payload schema to ingest anyway")
+        records = schema["movie"].dataType
+        if stored is not None:
+            records = merged_type(records, ArrayType(stored))
+        schema = StructType([StructField("movie", settled_type(records))])
     parsed = parse_documents(feed, schema)
     payloads = unnest_envelope(parsed, F.col("doc.movie"), PAYLOAD)
     return stamp_ingest(payloads, PAYLOAD, source, at)
@@ -133,6 +153,17 @@ def movie_bronze_ingest(spark: SparkSession, tables_dir: str, source: str = DEFA
     return store.overwrite(rows, BRONZE)
 
 
+def ingest_landing_folder(store: TableStore, folder: str, source: str = DEFAULT_SOURCE,
+                          at: dt.datetime | None = None) -> DataFrame:
+    """Append a landing folder's feed files to the store's bronze, widening its payload."""
+    files = read_landing_texts(store.spark, folder, glob=f"*{FEED_MARK}*")
+    if not store.exists(BRONZE):
+        return store.write_version(ingest_documents(store.spark, files, source, at), BRONZE)
+    bronze = store.read(BRONZE)
+    rows = ingest_documents(store.spark, files, source, at, stored=bronze.schema[PAYLOAD].dataType)
+    return append_evolving(store, bronze, rows)
+
+
 def widen(column: Column, current, target) -> Column:
     """Rebuild ``column`` of type ``current`` as type ``target`` (a superset).
 
@@ -156,7 +187,10 @@ def widen(column: Column, current, target) -> Column:
 
 
 def merged_type(a, b):
-    """Smallest type holding both: union of struct fields by name, sorted."""
+    """Smallest type holding both: union of struct fields by name, sorted.
+
+    Different number types become double; VOID gives way to any type.
+    """
     if isinstance(a, StructType) and isinstance(b, StructType):
         fa = {f.name: f.dataType for f in a.fields}
         fb = {f.name: f.dataType for f in b.fields}
@@ -165,8 +199,12 @@ def merged_type(a, b):
                                        else fa.get(n) or fb.get(n)) for n in names])
     if isinstance(a, ArrayType) and isinstance(b, ArrayType):
         return ArrayType(merged_type(a.elementType, b.elementType))
-    if a == b:
+    if a == b or isinstance(b, NullType):
         return a
+    if isinstance(a, NullType):
+        return b
+    if isinstance(a, NumericType) and isinstance(b, NumericType):
+        return DoubleType()
     raise TypeError(f"incompatible payload types {a.simpleString()} and {b.simpleString()}")
 
 
@@ -202,5 +240,6 @@ def movie_schema_evolution_ingest(spark: SparkSession, tables_dir: str,
     """Append newly landed feed files to the existing bronze, widening its payload."""
     store = TableStore.for_run(spark, "movie_schema_evolution_ingest")
     bronze = load_table(spark, tables_dir, BRONZE)
-    rows = ingest_documents(spark, _files(spark, tables_dir), source, at)
+    rows = ingest_documents(spark, _files(spark, tables_dir), source, at,
+                            stored=bronze.schema[PAYLOAD].dataType)
     return append_evolving(store, bronze, rows)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.time import utc_date
-from refinery.operators.status import LOADED, merge_status, with_status
+from refinery.operators.status import LOADED, mark_by_rule, merge_status, with_status
 from refinery.operators.keys import join_on_record
 from refinery.plans.incremental import append_absent
 from refinery.plans.movie_model import (
@@ -49,9 +49,8 @@ def increment_rows(new_rows: DataFrame) -> DataFrame:
 def run_incremental(store: TableStore, bronze: DataFrame) -> DataFrame:
     """Append the increment to silver, then mark processed rows; return the increment."""
     appended = append_absent(store, increment_rows(new_movies(bronze)), SILVER, PAYLOAD)
-    processed = (new_movies(bronze).where(field("RunTime").isNotNull())
-                 .select(PAYLOAD, F.lit(LOADED).alias("new_status")))
-    store.write_version(merge_status(bronze, processed, PAYLOAD), BRONZE)
+    processed = F.when(field("RunTime").isNotNull(), F.lit(LOADED))
+    store.write_version(mark_by_rule(bronze, PAYLOAD, processed), BRONZE)
     return appended
 
 

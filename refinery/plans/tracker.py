@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from refinery.functions.time import utc_date
 from refinery.operators.quality import repair_by_lookup, reunite
-from refinery.operators.status import LOADED, NEW, QUARANTINED, merge_status, with_status
+from refinery.operators.status import (
+    LOADED,
+    NEW,
+    QUARANTINED,
+    mark_by_rule,
+    merge_status,
+    tag_status,
+    with_status,
+)
 from refinery.plans.incremental import append_absent
 from refinery.plans.tracker_model import (
     SILVER_COLUMNS,
@@ -29,7 +37,7 @@ from refinery.plans.tracker_model import (
     to_silver,
     user_device,
 )
-from refinery.sources.tables import TableStore, load_table
+from refinery.sources.tables import TableStore, load_table, read_records
 
 BRONZE = "tracker_bronze"
 USERS = "tracker_users"
@@ -79,6 +87,15 @@ def tracker_bronze_ingest(spark: SparkSession, tables_dir: str, source: str = DE
                         exclude=["source_file"])
 
 
+def ingest_tracker_lines(store: TableStore, path: str, source: str = DEFAULT_SOURCE,
+                         at: dt.datetime | None = None) -> DataFrame:
+    """Append landed JSON lines, each with an event text in ``value``, to the store's bronze."""
+    store.exists(BRONZE)  # takes up the schema of a table that an earlier run left
+    raw = read_records(store.spark, path, RAW_SCHEMA)
+    return store.append(stamp_raw(raw, source, at), BRONZE, partition_by="p_ingestdate",
+                        exclude=["source_file"])
+
+
 # ---- bronze to silver -----------------------------------------------------------------
 
 
@@ -105,8 +122,8 @@ def tracker_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = load_table(spark, tables_dir, BRONZE)
     quarantine = store.append(to_quarantine(parsed_events(with_status(bronze, NEW))),
                               QUARANTINE, partition_by=PARTITION, register=False)
-    marks = quarantine.select(VALUE, F.lit(QUARANTINED).alias("new_status"))
-    store.write_version(merge_status(bronze, marks, VALUE), BRONZE)
+    failed = F.when(~clean_rule(), F.lit(QUARANTINED))
+    store.write_version(mark_by_rule(bronze, VALUE, failed, prepare=parsed_events), BRONZE)
     return quarantine.select(*SILVER_COLUMNS)
 
 
@@ -135,7 +152,7 @@ def run_tracker_job(store: TableStore, bronze: DataFrame, users: DataFrame) -> D
         append_absent(store, repaired, SILVER, VALUE, partition_by=PARTITION, register=False)
     else:
         store.append(repaired, SILVER, partition_by=PARTITION, register=False)
-    done = repaired.select(VALUE, F.lit(LOADED).alias("new_status"))
+    done = tag_status(repaired.select(VALUE), LOADED, "new_status")
     # Loaded rows stay as they are, so only the others meet the repaired events.
     loaded = F.col("status") == LOADED
     merged = merge_status(marked.where(~F.coalesce(loaded, F.lit(False))), done, VALUE)

@@ -6,6 +6,7 @@ from refinery.sources.documents import (
     parse_documents,
     read_documents,
     read_landing_texts,
+    settled_type,
 )
 from refinery.sources.files import file_manifest, file_name, manifest_of_texts
 from refinery.sources.tables import (
@@ -33,5 +34,6 @@ __all__ = [
     "read_records",
     "read_table",
     "register_table",
+    "settled_type",
     "write_table",
 ]

@@ -3,18 +3,18 @@
 A feed delivers one multi-line JSON object per file. Spark cannot split such a file
 across tasks, so parallelism comes from the number of files. Documents already held
 as rows of a table (``file_path``, ``body``) are parsed with ``from_json``; when
-their schema is not declared it is inferred by Spark's JSON reader over a staged,
-one-document-per-line copy of the bodies in the shared work folder.
+their schema is not declared it is aggregated from the documents' VARIANT types.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType
 
-from refinery.session import new_run_folder
+from refinery.functions.json import single_variant
 from refinery.sources.files import file_name
 
 
@@ -52,35 +52,49 @@ def feed_documents(files: DataFrame, name_contains: str = "movie_",
     return files.where(file_name(path_col).contains(name_contains))
 
 
-def infer_document_schema(spark: SparkSession, documents: DataFrame,
-                          body_col: str = "body") -> StructType:
-    """Infer one schema for all document bodies with Spark's JSON reader.
+#: Names of VARIANT types that differ in a table schema. Quoted field names stay as they are.
+_TABLE_TYPES = re.compile(r"`(?:[^`]|``)*`|\bOBJECT<>|\bOBJECT<|\bDECIMAL\(\d+,\d+\)|\bVARIANT\b(?!:)")
+
+
+def _table_type(found: re.Match) -> str:
+    name = found.group()
+    if name.startswith("`"):
+        return name
+    return {"OBJECT<>": "VOID", "OBJECT<": "STRUCT<", "VARIANT": "STRING"}.get(name, "DOUBLE")
+
 
-    Line breaks are turned into tabs: both are white space between JSON tokens, and
-    both are invalid raw inside a JSON string, so a document is valid after the
-    change exactly when it was valid before. The single-line copy is written once to
-    the shared work folder and the JSON reader infers its schema there.
+def infer_document_schema(documents: DataFrame, body_col: str = "body") -> StructType:
+    """One schema for all documents that are a JSON object, found in one pass.
+
+    Fields come in name order. Numbers with a fraction part are doubles, values of mixed
+    kinds are text, and what is always null or empty has the type VOID, which
+    :func:`settled_type` and a merge with another schema replace.
     """
-    stage = new_run_folder(spark, "staged-documents")
-    (documents
-     .select(F.regexp_replace(F.col(body_col), "[\r\n]", "\t").alias("value"))
-     .where(F.length(F.trim("value")) > 0)
-     .write.mode("overwrite").text(stage))
-    try:
-        inferred = spark.read.option("mode", "PERMISSIVE").json(stage).schema
-    except AnalysisException as err:  # no non-blank document at all
-        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        raise ValueError("no document to infer a schema from; pass a schema") from err
-    fields = [f for f in inferred.fields if f.name != "_corrupt_record"]
-    return StructType(fields)
+    doc = single_variant(body_col)
+    objects = documents.select(doc.alias("doc")).where(F.schema_of_variant("doc").startswith("OBJECT<"))
+    found = objects.agg(F.count("*").alias("n"), F.schema_of_variant_agg("doc").alias("type")).first()
+    if not found.n:
+        raise ValueError("no document to infer a schema from; pass a schema")
+    inferred = StructType.fromDDL(f"doc {_TABLE_TYPES.sub(_table_type, found.type)}")["doc"].dataType
+    return inferred if isinstance(inferred, StructType) else StructType()
+
+
+def settled_type(data_type: DataType) -> DataType:
+    """The type with text in place of VOID, at any depth."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, settled_type(f.dataType)) for f in data_type.fields])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(settled_type(data_type.elementType))
+    return StringType() if isinstance(data_type, NullType) else data_type
 
 
 def parse_documents(documents: DataFrame, schema: StructType | str,
                     body_col: str = "body", alias: str = "doc") -> DataFrame:
-    """Parse each body against ``schema``; invalid bodies give a NULL ``doc``.
+    """Parse each body against ``schema``; bodies that are not one JSON value give a NULL ``doc``.
 
     Other columns of ``documents`` are kept.
     """
-    parsed = F.from_json(F.col(body_col), schema, {"mode": "PERMISSIVE"})
+    # from_json stops after the first value, so text behind it is looked for separately.
+    parsed = F.when(single_variant(body_col).isNotNull(),
+                    F.from_json(F.col(body_col), schema, {"mode": "PERMISSIVE"}))
     return documents.withColumn(alias, parsed)
