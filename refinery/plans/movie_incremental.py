@@ -9,11 +9,13 @@ a restart after a crash adds nothing twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.time import utc_date
-from refinery.operators.status import LOADED, mark_by_rule, merge_status, with_status
+from refinery.operators.status import LOADED, NEW, mark_by_rule, merge_status, with_status
 from refinery.operators.keys import join_on_record
 from refinery.plans.incremental import append_absent
 from refinery.plans.movie_model import (
@@ -25,9 +27,14 @@ from refinery.plans.movie_model import (
     typed_movies,
 )
 from refinery.plans.movies import BRONZE, SILVER, run_movie_job
-from refinery.sources.tables import TableStore, load_table
+from refinery.sources.tables import TableStore, load_table, write_table
 
-STATUS_LOG = "movie_status_log"
+#: Column with a replayed row's run, and the replay's tables: new rows and silver records
+#: by run, and the rows of ended runs.
+DAY = "run_date"
+DAY_ROWS = "movie_replay_rows"
+DAY_SILVER = "movie_replay_silver"
+REPLAYED = "movie_replayed"
 
 
 def seed_silver(store: TableStore, bronze: DataFrame) -> DataFrame:
@@ -62,35 +69,63 @@ def movie_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_incremental(store, bronze)
 
 
-def movie_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the incremental run once per UTC load day of new rows, in date order.
-
-    Run D sees only the new rows loaded on day D and appends the candidate
-    payloads (runtime present) that neither an earlier run nor the loaded rows put
-    into silver. So run D appends exactly the payloads whose *first* candidate day
-    is D and that were never loaded. That fixed point is computed for all runs in
-    one pass (a partial aggregate per payload), instead of one driver-side job per
-    day that would rescan silver every time: each run's rows are written to the
-    silver partition of its day, and each run's marks to the status log tagged
-    with its day, as the sequential runs would have left them.
+def stage_replay(store: TableStore, bronze: DataFrame) -> None:
+    """Silver of the loaded rows, and what each run reads, stored by UTC load day.
+
+    A run appends the payloads whose first day with a runtime is its own and that were
+    never loaded. One aggregate settles that for all runs, so none has to search silver.
+    Tables that an earlier, stopped replay finished are kept.
+    """
+    loaded = distinct_payloads(with_status(bronze, LOADED))
+    if not store.exists(SILVER):
+        store.append(typed_movies(loaded).withColumn(DAY, F.lit(None).cast("date")), SILVER, register=False)
+    new = new_movies(bronze).withColumn(DAY, utc_date("ingesttime"))
+    if not store.exists(DAY_ROWS):
+        store.write_version(new, DAY_ROWS, partition_by=DAY, register=False)
+    if not store.exists(DAY_SILVER):
+        first = new.where(field("RunTime").isNotNull()).groupBy(PAYLOAD).agg(F.min(DAY).alias(DAY))
+        fresh = join_on_record(first, loaded, PAYLOAD, how="left_anti")
+        store.write_version(typed_movies(fresh, runtime=repaired_runtime(), keep=[DAY]), DAY_SILVER,
+                            partition_by=DAY, register=False)
+
+
+def replay_by_day(store: TableStore, bronze: DataFrame, until: dt.date | None = None) -> None:
+    """One incremental run per UTC load day of new rows, in order, up to ``until`` if given.
+
+    Run D reads only day D: it appends its records to silver, then its marked rows to
+    ``movie_replayed``, which ends the run. A replay that was stopped goes on with the first
+    run that has not ended, and appends nothing twice.
     """
+    stage_replay(store, bronze)
+    rows, records = store.read(DAY_ROWS), store.read(DAY_SILVER)
+    ended = ({r[0] for r in store.read(REPLAYED).select(DAY).distinct().collect()}
+             if store.exists(REPLAYED) else set())
+    days = {r[0] for r in rows.select(DAY).distinct().collect()} - ended
+    silver = store.read(SILVER)
+    processed = F.when(field("RunTime").isNotNull(), F.lit(LOADED)).otherwise(F.col("status"))
+    for n, day in enumerate(sorted(days, key=lambda d: d or dt.date.min)):
+        if until and day and day > until:
+            break
+        of_day = F.col(DAY).eqNullSafe(F.lit(day).cast("date"))
+        found = records.where(of_day)
+        if n == 0:  # a stopped run may have appended its records already
+            found = join_on_record(found, silver.where(of_day).select(PAYLOAD), PAYLOAD, how="left_anti")
+        write_table(found.select(*silver.columns), store.path(SILVER), "append", check_schema=False)
+        write_table(rows.where(of_day).withColumn("status", processed), store.path(REPLAYED), "append",
+                    check_schema=False)
+
+
+def movie_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the incremental run once per load day; report what each run did."""
     store = TableStore.for_run(spark, "movie_batch_replay")
     bronze = load_table(spark, tables_dir, BRONZE)
-    seed = typed_movies(distinct_payloads(with_status(bronze, LOADED)))
-    store.append(seed.withColumn("run_date", F.lit(None).cast("date")), SILVER,
-                 partition_by="run_date", register=False)
-    new = new_movies(bronze).withColumn("run_date", utc_date("ingesttime"))
-    candidates = new.where(field("RunTime").isNotNull()).select(PAYLOAD, "run_date")
-    first_run = candidates.groupBy(PAYLOAD).agg(F.min("run_date").alias("run_date"))
-    loaded = with_status(bronze, LOADED).select(PAYLOAD)
-    appended = join_on_record(first_run, loaded, PAYLOAD, how="left_anti")
-    rows = typed_movies(appended, runtime=repaired_runtime(), keep=["run_date"])
-    store.append(rows, SILVER, partition_by="run_date", register=False)
-    marks = (candidates.dropDuplicates([PAYLOAD, "run_date"])
-             .select(PAYLOAD, F.lit(LOADED).alias("new_status"), "run_date"))
-    store.append(marks, STATUS_LOG, register=False)
-    store.write_version(merge_status(bronze, store.read(STATUS_LOG), PAYLOAD), BRONZE)
-    return replay_report(new, store.read(SILVER))
+    replay_by_day(store, bronze)
+    if store.exists(REPLAYED):
+        marked = store.read(REPLAYED)
+        others = bronze.where(~F.col("status").eqNullSafe(NEW))
+        marks = with_status(marked, LOADED).select(PAYLOAD, F.lit(LOADED).alias("new_status"))
+        store.write_version(merge_status(others, marks, PAYLOAD).unionByName(marked.drop(DAY)), BRONZE)
+    return replay_report(store.read(DAY_ROWS), store.read(SILVER))
 
 
 def replay_report(new: DataFrame, silver: DataFrame) -> DataFrame:

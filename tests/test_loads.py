@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from refinery.operators.quality import row_count
-from refinery.plans import movie_files, movie_reports, tracker
+from refinery.plans import movie_files, movie_incremental, movie_reports, tracker
 from refinery.sources.documents import infer_document_schema
 from refinery.sources.tables import TableStore, read_path, read_table
 from tests.rows import T0, bronze, event, movie
@@ -69,3 +69,26 @@ def test_json_lines_are_appended_to_tracker_bronze(spark, tmp_path):
         rows = tracker.ingest_tracker_lines(TableStore(spark, f"{tmp_path}/store"), f"{tmp_path}/lines", at=T0)
     assert rows.count() == read_path(spark, f"{tmp_path}/store/tracker_bronze").count() == 4
     assert rows.where("status = 'new' AND p_ingestdate = DATE'2026-01-01'").count() == 4
+
+
+def test_a_stopped_replay_goes_on_where_it_ended(spark, tmp_path):
+    days = [T0 + dt.timedelta(days=n) for n in range(3)]
+    rows = bronze(spark, [(movie(1), "loaded"), (movie(1), "new"), (movie(2), "new"), (movie(3, runtime=None), "new"),
+                          (movie(2), "new", days[1]), (movie(4), "new", days[1]), (movie(5), "new", days[2])])
+
+    def state() -> tuple:
+        store = TableStore(spark, str(tmp_path))
+        assert store.exists("movie_silver") and store.exists("movie_replayed")
+        silver = sorted(r.movie_id for r in store.read("movie_silver").collect())
+        return silver, sorted((r.movies.Id, r.status) for r in store.read("movie_replayed").collect())
+
+    movie_incremental.replay_by_day(TableStore(spark, str(tmp_path)), rows, until=T0.date())
+    assert state() == ([1, 2], [(1, "loaded"), (2, "loaded"), (3, "new")])
+    # The second run stops between its two appends.
+    store = TableStore(spark, str(tmp_path))
+    store.exists("movie_replay_silver")
+    second = store.read("movie_replay_silver").where(F.col("run_date") == days[1].date())
+    second.write.mode("append").parquet(store.path("movie_silver"))
+    movie_incremental.replay_by_day(TableStore(spark, str(tmp_path)), rows)
+    assert state() == ([1, 2, 4, 5], [(1, "loaded"), (2, "loaded"), (2, "loaded"), (3, "new"),
+                                      (4, "loaded"), (5, "loaded")])
