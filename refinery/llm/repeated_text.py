@@ -241,12 +241,17 @@ def repeated_starts(docs: DataFrame, text: str) -> DataFrame:
     copies = Window.partitionBy(*group, "content", "n")
     first = F.rank().over(copies.orderBy(*place)) == 1
     firsts = F.sum(F.col("first").cast("int")).over(Window.partitionBy(*group))
+    # One batch may spread an anchor that another does not: what stays together must be
+    # compared with the other groups too, whichever of its runs are known repeats.
+    shares = F.max(F.col("spread") != 0).over(Window.partitionBy(*group))
+    marked = F.when(F.col("shares") & (F.col("spread") == 0), -1).otherwise(F.col("spread"))
     # Known repeats need no anchor; without one they take less room and join into long runs.
     run = F.struct("first", F.when(F.col("first"), F.col("anchor")).otherwise(0).alias("anchor"), "start", "n",
                    "spread")
     shared = (docs.select(F.col("_id").alias("id"), F.col("_twin").alias("twin"), F.col(text).alias("text"))
               .mapInPandas(runs, _RUN).select("*", salt).repartition(*group)
               .withColumn("first", first).withColumn("firsts", firsts)
+              .withColumn("shares", shares).withColumn("spread", marked)
               .where("not first or firsts > 1 or spread != 0")
               .groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin")).agg(F.collect_set(run).alias("runs")))
     # All columns go along, so that this join and the caller's share one exchange of the texts.

@@ -52,11 +52,12 @@ def model() -> bytes:
     return queries.tokenizer_model()
 
 
-def test_repeats_match_a_scan_of_every_window(spark, odd_docs):
-    marked = repeated_text.with_repeats(odd_docs)
+def assert_repeats_match_a_scan(docs) -> None:
+    """Compares what is left of every document with a scan of every window in order."""
+    marked = repeated_text.with_repeats(docs)
     rows = marked.select("doc_id", "text", F.xxhash64("text").alias("h"),
                          repeated_text.kept_digest(F.col("text"), F.col("repeats")).alias("k")).collect()
-    assert len(rows) == odd_docs.count()
+    assert len(rows) == docs.count()
     last = float("inf")
     seen, expected = set(), {}
     for row in sorted(rows, key=lambda r: (last if r.doc_id is None else r.doc_id, r.h)):
@@ -75,6 +76,18 @@ def test_repeats_match_a_scan_of_every_window(spark, odd_docs):
         assert (row.k.n_bytes, row.k.n_removed, row.k.kept_sha256) == expected[row.doc_id, row.text]
 
 
+def test_repeats_match_a_scan_of_every_window(spark, odd_docs):
+    assert_repeats_match_a_scan(odd_docs)
+
+
+def test_repeats_across_batches_that_spread_an_anchor_differently(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "FREQUENT", 2)
+    passage = prose(1, 400)
+    few, many = (spark.createDataFrame([(i, prose(1000 + i, 30) + passage + prose(2000 + i, 30)) for i in ids],
+                                       "doc_id long, text string") for ids in (range(1, 4), range(100, 140)))
+    assert_repeats_match_a_scan(few.union(many))
+
+
 def test_parted_groups_find_the_same_repeats():
     """Runs of one anchor split over groups: the firsts' digests settle what the groups cannot."""
     passage = prose(7, 25).encode()
