@@ -19,39 +19,75 @@ from refinery.llm.text import plain_words
 
 MIN_DICE = 0.8
 
-#: Short notices and grants of common licences, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
-        "file except in compliance with the License.",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": [
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-        "International License."
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the "
-        "terms of the GNU General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License, or (at your option) any later version.",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction",
-    ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
-    ],
-}
+_GRANTS = [f"{verb} under {terms}" for verb in ("licensed", "released", "distributed", "available", "published")
+           for terms in ("", "the ", "a ", "the terms of the ")]
+_GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_GNU_VERSIONS = {"GPL": ["1.0", "2.0", "3.0"], "LGPL": ["2.1", "3.0"], "AGPL": ["3.0"]}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met")
+_BSD_CLAUSES = (": 1. Redistributions of source code must retain the above copyright notice, this list of "
+                "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+                "above copyright notice, this list of conditions and the following disclaimer in the "
+                "documentation and/or other materials provided with the distribution.")
+
+
+def _templates() -> dict[str, list[str]]:
+    """Notices by SPDX identifier; by family (``GPL``, ``BSD``) where the wording leaves the rest open."""
+    names = {"MIT": ["MIT License"], "ISC": ["ISC License"], "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal"],
+             "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+             "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0",
+                         "Mozilla Public License 2.0"],
+             "BSD": ["BSD License"]}
+    for n, word in ((2, "Simplified"), (3, "New")):
+        names[f"BSD-{n}-Clause"] = [f"BSD {n}-Clause License", f"{n}-Clause BSD License", f"{word} BSD License"]
+    forms = {
+        "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                'software and associated documentation files (the "Software"), to deal in the Software '
+                "without restriction"],
+        "ISC": [f"Permission to use, copy, modify, {also} distribute this software for any purpose with or "
+                "without fee is hereby granted, provided that the above copyright notice and this permission "
+                "notice appear in all copies." for also in ("and", "and/or")],
+        "CC0-1.0": ["has waived all copyright and related or neighboring rights to"],
+        "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+                       "file except in compliance with the License."],
+        "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+        "BSD": [_BSD],
+        "BSD-2-Clause": [_BSD + _BSD_CLAUSES + " THIS SOFTWARE IS PROVIDED BY"],
+        "BSD-3-Clause": [_BSD + _BSD_CLAUSES + " 3. Neither the name of the copyright holder nor the names of its "
+                         "contributors may be used to endorse or promote products derived from this software "
+                         "without specific prior written permission."],
+    }
+    for short, kind in _GNU.items():
+        full = f"GNU {kind} Public License"
+        names[short] = [full, f"GNU {short}", short]
+        for version in _GNU_VERSIONS[short]:
+            name, number = f"{short}-{version}", version.removesuffix(".0")
+            numbers = {number, version}
+            names[name] = [f"{base}{sep}{n}" for n in sorted(numbers) for base in names[short]
+                           for sep in (" version ", " v", " ")] + [f"{short}v{n}" for n in sorted(numbers)]
+            names[name] += [f"GNU {short}v{n}" for n in sorted(numbers)]
+            header = ("This program is free software: you can redistribute it and/or modify it under the terms of "
+                      f"the {full} as published by the Free Software Foundation")
+            forms[name] = [f"This work is licensed under the {full}, version {number}.",
+                           f"{header}, either version {number} of the License, or (at your option) any later version.",
+                           f"{header}, version {number} of the License."]
+    for short, kind in _CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            scope = {"4.0": "International", "3.0": "Unported"}.get(version, "Generic")
+            full = f"Creative Commons {kind} {version}"
+            names[f"CC-{short}-{version}"] = [f"CC {short} {version}", full, f"{full} {scope} License"]
+            forms[f"CC-{short}-{version}"] = [f"This work is licensed under a {full} {scope} License."]
+    for name, own in names.items():
+        forms[name] = [*forms.get(name, []), *(grant + n for grant in _GRANTS for n in own),
+                       f"SPDX-License-Identifier: {name}"]
+    return forms
+
+
+#: Usual notices and grants. "All rights reserved" grants nothing and is no licence.
+TEMPLATES = _templates()
 
 
 class TemplateIndex:
@@ -71,35 +107,53 @@ class TemplateIndex:
                 bigrams = Counter(a * self.base + b for a, b in zip(numbers, numbers[1:]))
                 keys = np.array(sorted(bigrams), np.int64)
                 self.items.append((name, len(words) - 1, keys, np.array([bigrams[k] for k in keys.tolist()])))
-
-    def scan(self, text: str | None, min_dice: float) -> Iterator[tuple[str, float, int, int]]:
-        """Best window for each template at or over the threshold: name, Dice, first word, words."""
+        self.keys = np.unique(np.concatenate([np.zeros(1, np.int64), *(item[2] for item in self.items)]))
+        self.sizes = np.array([item[1] for item in self.items], np.int64)
+        self.times = np.zeros((len(self.keys), len(self.items)), np.int32)
+        for i, (_, _, keys, times) in enumerate(self.items):
+            self.times[np.searchsorted(self.keys, keys), i] = times
+
+    def scan(self, text: str | None, min_dice: float) -> list[tuple[str, float, int, int]]:
+        """Notices at or over the threshold: name, Dice, first word, words.
+
+        Of windows that share half their words, the one with the most shared bigrams, less
+        the template's other ones, is the notice: a longer wording tells more than a part of it.
+        """
         numbers = np.array([self.words.get(w, 0) for w in plain_words(text)], np.int64)
-        known = (numbers[:-1] > 0) & (numbers[1:] > 0)
-        places = np.flatnonzero(known)
-        if not len(places):
-            return
+        places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
         found = numbers[places] * self.base + numbers[places + 1]
-        for name, size, keys, times in self.items:
-            # A window of w bigrams shares at most min(w, size): 2 min / (w + size) must reach the bound.
-            window = min(size, len(numbers) - 1)
-            if 2 * window < min_dice * (window + size):
-                continue
-            slot = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-            hit = keys[slot] == found
-            at, which = places[hit], slot[hit]
-            if 2 * len(at) < min_dice * (window + size):
-                continue
+        slot = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
+        hit = self.keys[slot] == found
+        places, found = places[hit], found[hit]
+        if not len(places):
+            return []
+        present, counts = np.unique(slot[hit], return_counts=True)
+        # A window of w bigrams shares at most what the whole text does: 2 shared / (w + size) must reach the bound.
+        shared = np.minimum(self.times[present], counts[:, None]).sum(axis=0)
+        windows = np.minimum(self.sizes, len(numbers) - 1)
+        likely = 2 * np.minimum(shared, windows) >= min_dice * (windows + self.sizes)
+        matches = []
+        for i in np.flatnonzero(likely).tolist():
+            name, size, keys, times = self.items[i]
+            window = int(windows[i])
+            which = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            own = keys[which] == found
+            at, which = places[own], which[own]
             # The best window can be taken to start at a shared bigram, or at the last place for one.
             starts = np.unique(np.minimum(at, len(numbers) - 1 - window))
-            ends = np.searchsorted(at, starts + window)
-            best = (0.0, 0)
-            for start, a, b in zip(starts.tolist(), np.searchsorted(at, starts).tolist(), ends.tolist()):
-                if 2 * (b - a) >= min_dice * (window + size):
-                    shared = np.minimum(np.bincount(which[a:b], minlength=len(keys)), times).sum()
-                    best = max(best, (2 * shared / (window + size), -start))
-            if best[0] >= min_dice:
-                yield name, float(best[0]), -best[1], window + 1
+            begins, ends = np.searchsorted(at, starts), np.searchsorted(at, starts + window)
+            enough = 2 * (ends - begins) >= min_dice * (window + size)
+            for start, a, b in zip(starts[enough].tolist(), begins[enough].tolist(), ends[enough].tolist()):
+                same = int(np.minimum(np.bincount(which[a:b], minlength=len(keys)), times).sum())
+                dice = 2 * same / (window + size)
+                if dice >= min_dice:
+                    matches.append((size - 2 * same, -dice, start, i, name, window + 1))
+        taken, notices = np.zeros(len(numbers), bool), []
+        for _, dice, start, _, name, n in sorted(matches):
+            if 2 * taken[start:start + n].sum() < n:
+                taken[start:start + n] = True
+                notices.append((name, -dice, start, n))
+        return notices
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None,

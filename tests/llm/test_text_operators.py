@@ -231,6 +231,33 @@ def test_licences_are_found_in_running_text(spark):
     assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()} == {(0, "MIT"), (1, "CC-BY-NC-4.0")}
 
 
+def test_usual_licence_notices_are_named_right():
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your "
+              "option) any later version.")
+    clauses = license_scan._BSD + license_scan._BSD_CLAUSES
+    notices = {
+        "Licensed under the MIT License.": "MIT", "SPDX-License-Identifier: ISC": "ISC",
+        "Licensed under the GNU General Public License v3.0.": "GPL-3.0", "Released under the GPLv2": "GPL-2.0",
+        header.format("program", "General", "2"): "GPL-2.0", header.format("program", "General", "3"): "GPL-3.0",
+        header.format("library", "Lesser General", "2.1"): "LGPL-2.1",
+        header.format("program", "Affero General", "3"): "AGPL-3.0",
+        clauses + " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS": "BSD-2-Clause",
+        clauses + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+        "or promote products derived from this software without specific prior written permission.": "BSD-3-Clause",
+        license_scan._BSD: "BSD", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC0 1.0": "CC0-1.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    }
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    for notice, name in notices.items():
+        found = index.scan(f"{prose(1, 40)} {notice} {prose(2, 40)}", license_scan.MIN_DICE)
+        assert {hit[0] for hit in found} == {name}, notice
+    both = index.scan(" ".join([header.format("program", "General", "2"), "Licensed under the MIT License."]), 0.8)
+    assert {hit[0] for hit in both} == {"GPL-2.0", "MIT"}
+    assert not index.scan("All rights reserved.", 0.8)
+
+
 def test_counts_of_odd_texts():
     count = lambda text: quality_rules.text_counts(text)[:5]
     assert count(None) == count("") == (0, 0, 0, 0, 0)
