@@ -44,9 +44,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents that hold a benchmark item's question and answer."""
-    leaks = decontamination.find_leaks(docs, queries.benchmark_items(spark, tables))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents that hold a benchmark item's question and answer.
+
+    A leak is a matter of the text alone, so rows are matched by its hash: ids may be null or shared.
+    """
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    leaks = decontamination.find_leaks(hashed, queries.benchmark_items(spark, tables), doc_id="_hash")
+    return hashed.join(leaks.select(F.col("doc_id").alias("_hash")).distinct(), "_hash", "left_anti").select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -290,6 +290,16 @@ def test_longest_url_rule_wins(spark):
     assert url_filter.judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == len(urls)
 
 
+def test_benchmark_leaks_go_by_text_not_by_id(spark, tiny_dir):
+    import corpus_pipeline
+
+    item = spark.read.parquet(f"{tiny_dir}/benchmark.parquet").orderBy(F.length("text").desc()).first()["text"]
+    docs = spark.createDataFrame([(None, item), (None, prose(1, 50)), (1, item), (1, prose(2, 50)), (2, None)],
+                                 "doc_id long, text string")
+    kept = {tuple(row) for row in corpus_pipeline.without_benchmarks(spark, docs, tiny_dir).collect()}
+    assert kept == {(None, prose(1, 50)), (1, prose(2, 50)), (2, None)}
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, tiny_dir):
     import corpus_pipeline
 
