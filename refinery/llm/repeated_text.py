@@ -6,7 +6,7 @@ the whole corpus, every string is filed under the smallest hash among its short
 anchor; equal strings have equal anchors. Neighbouring strings mostly share one, so a text
 becomes few runs, and only runs whose anchor occurs elsewhere are cut out and compared.
 
-A run that repeats an earlier run as a whole is known by a hash of its bytes. The first runs
+A run that repeats an earlier run as a whole is known by a 128-bit hash of its bytes. The first runs
 of different content under one anchor meet in one group. Their suffixes are sorted in two
 stages: those smaller than their successors are sorted directly, the rest are induced from
 them bucket by bucket, and neighbours with a common prefix of ``LENGTH`` bytes are equal
@@ -17,7 +17,6 @@ a group is compared again across the groups, by its digest.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import blake2b, sha256
 from operator import itemgetter
 
@@ -31,35 +30,32 @@ LENGTH = 100
 GRAM = 32
 CHOICES = LENGTH - GRAM + 1
 PIECE_BYTES = 1 << 19
-#: An anchor met more often than this in one batch of documents is spread over more groups.
-FREQUENT = 256
+#: Characters of text whose runs are held at once.
+SLICE_CHARS = 1 << 22
+#: An anchor met more often than this in one slice of documents is spread over more groups.
+FREQUENT = 64
 #: Bytes of runs that are compared at once; larger groups are compared in parts.
 GROUP_BYTES = 1 << 20
 
 _PLACE_BITS = np.uint64(20)
+#: A run's start and its number of starts (at most ``CHOICES``) in one number.
+_PLACE = 128
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                    0x27D4EB2F165667C5, 0x94D049BB133111EB)]
-_RUN = "anchor long, content int, id long, twin long, start int, n int, spread int"
+_RUN = "anchor long, content long, more_content long, id long, twin long, place long, spread int"
 
 
-@lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd factor and of its inverse, for hashes of any range of a piece."""
-    size, factor = PIECE_BYTES + LENGTH, int(_FACTORS[1])
-    each = [np.full(size, f, np.uint64) for f in (factor, pow(factor, -1, 1 << 64))]
-    for powers in each:
-        powers[0] = 1
-    return tuple(np.cumprod(powers, dtype=np.uint64) for powers in each)
+def _digest(data: bytes) -> bytes:
+    """128 bits that stand for the bytes themselves."""
+    return blake2b(data, digest_size=16).digest()
 
 
 def anchor_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of a text's strings as runs: anchor, hash of the run, first start, number of starts."""
+    """Anchors of a text's strings as runs: anchor, hash of the run in two halves, first start, number of starts."""
     parts = []
     for at in range(0, max(len(data) - LENGTH + 1, 0), PIECE_BYTES):
         piece = np.frombuffer(data, np.uint8, min(PIECE_BYTES + LENGTH - 1, len(data) - at), at)
         grams = piece.astype(np.uint64) + np.uint64(1)
-        power, inverse = _powers()
-        sums = np.append(np.uint64(0), np.cumsum(grams * power[:len(grams)] * _FACTORS[2], dtype=np.uint64))
         for k, factor in enumerate(_FACTORS):
             grams = grams[:-(1 << k)] * factor + grams[1 << k:]
         grams ^= grams >> np.uint64(29)
@@ -76,11 +72,11 @@ def anchor_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         places = (keys[starts] & np.uint64((1 << 20) - 1)).astype(np.int64)
         n = np.diff(np.append(starts, len(keys)))
-        content = (sums[starts + n + LENGTH - 1] - sums[starts]) * inverse[starts]
-        parts.append((grams[places].view(np.int64), (content >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                      starts + at, n))
+        starts += at
+        content = b"".join(_digest(data[a:a + k + LENGTH - 1]) for a, k in zip(starts.tolist(), n.tolist()))
+        parts.append((grams[places].view(np.int64), np.frombuffer(content, np.int64).reshape(-1, 2), starts, n))
     if not parts:
-        return (np.zeros(0, np.int64),) * 4
+        return np.zeros(0, np.int64), np.zeros((0, 2), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
@@ -161,44 +157,45 @@ def _repeats(group: pd.DataFrame, spread: bool) -> Iterator[tuple]:
         yield ids[i], twins[i], begins[i] + k, len(run), None
     for value in np.unique(oldest).tolist() if spread else ():
         i, k = divmod(value, LENGTH + 1)
-        yield ids[i], twins[i], begins[i] + k, 1, blake2b(slices[i][k:k + LENGTH], digest_size=16).digest()
+        yield ids[i], twins[i], begins[i] + k, 1, _digest(slices[i][k:k + LENGTH])
 
 
 def repeated_starts(docs: DataFrame, text: str) -> DataFrame:
-    """Per document (``_id, _twin``), its ``repeats``: first start and number of repeated strings.
+    """Per document (``_id, _twin``), its ``_repeats``: first start and number of repeated strings.
 
     ``docs`` has the columns ``_id, _twin`` and the text. Documents without repeats have no row.
     """
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [anchor_runs((t or "").encode("utf-8", "replace")) for t in batch["text"]]
-            sizes = [len(f[0]) for f in found]
-            out = pd.DataFrame({"anchor": np.concatenate([f[0] for f in found]),
-                                "content": np.concatenate([f[1] for f in found]),
-                                "id": np.repeat(batch["id"].to_numpy(), sizes),
-                                "twin": np.repeat(batch["twin"].to_numpy(), sizes),
-                                "start": np.concatenate([f[2] for f in found]),
-                                "n": np.concatenate([f[3] for f in found]), "spread": 0})
-            _, which, times = np.unique(out["anchor"], return_inverse=True, return_counts=True)
-            often = np.flatnonzero(times[which] > FREQUENT)
-            if len(often):
-                many = out.iloc[often]
-                nth = many.groupby("anchor").cumcount() // FREQUENT
-                salt = (nth + (many["id"].iloc[0] * 40503 + many["start"].iloc[0])) % (1 << 30) + 1
-                out.loc[many.index, "spread"] = np.where(many.duplicated("anchor"), salt, -1)
-            for at in range(0, len(out), 1 << 18):
-                yield out.iloc[at:at + (1 << 18)]
+            part = batch["text"].str.len().fillna(0).cumsum() // SLICE_CHARS
+            for _, docs in batch.groupby(part.to_numpy(), sort=False):
+                found = [anchor_runs((t or "").encode("utf-8", "replace")) for t in docs["text"]]
+                sizes = [len(f[0]) for f in found]
+                anchor, content, start, n = (np.concatenate(column) for column in zip(*found))
+                # One number for start and length takes less room in the exchange.
+                out = pd.DataFrame({"anchor": anchor, "content": content[:, 0], "more_content": content[:, 1],
+                                    "id": np.repeat(docs["id"].to_numpy(), sizes),
+                                    "twin": np.repeat(docs["twin"].to_numpy(), sizes),
+                                    "place": start * _PLACE + n, "spread": 0})
+                _, which, times = np.unique(anchor, return_inverse=True, return_counts=True)
+                often = np.flatnonzero(times[which] > FREQUENT)
+                if len(often):
+                    many = out.iloc[often]
+                    nth = many.groupby("anchor").cumcount() // FREQUENT
+                    salt = (nth + (many["id"].iloc[0] * 40503 + start[often[0]])) % (1 << 30) + 1
+                    out.loc[many.index, "spread"] = np.where(many.duplicated("anchor"), salt, -1)
+                yield out
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["anchor", "id", "twin", "start", "n", "spread", "slice"]
         for batch in batches:
-            rows = []
-            for key, twin, text, wanted in zip(batch["_id"], batch["_twin"], batch["text"], batch["runs"]):
+            rows, size = [], 0
+            for key, twin, text, wanted in zip(batch["_id"], batch["_twin"], batch["_text"], batch["_runs"]):
                 data = text.encode("utf-8", "replace")
                 begin = end = 0
-                for r in sorted(wanted, key=itemgetter("start")):
-                    start, n = r["start"], r["n"]
+                for r in sorted(wanted, key=itemgetter("place")):
+                    start, n = divmod(r["place"], _PLACE)
                     if r["first"]:
                         rows.append((r["anchor"], key, twin, start, n, r["spread"], data[start:start + n + LENGTH - 1]))
                     elif start == end:
@@ -209,6 +206,10 @@ def repeated_starts(docs: DataFrame, text: str) -> DataFrame:
                         begin, end = start, start + n
                 if end > begin:
                     rows.append((key ^ begin, key, twin, begin, end - begin, 0, None))
+                size += len(data)
+                if size > SLICE_CHARS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
             yield pd.DataFrame(rows, columns=columns)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -237,34 +238,33 @@ def repeated_starts(docs: DataFrame, text: str) -> DataFrame:
                 yield result(*part)
 
     salt = F.greatest("spread", F.lit(0)).alias("salt")
-    group, place = ["anchor", "salt"], ["id", "twin", "start"]
-    copies = Window.partitionBy(*group, "content", "n")
-    first = F.rank().over(copies.orderBy(*place)) == 1
+    group = ["anchor", "salt"]
+    copies = Window.partitionBy(*group, "content", "more_content")
+    first = F.rank().over(copies.orderBy("id", "twin", "place")) == 1
     firsts = F.sum(F.col("first").cast("int")).over(Window.partitionBy(*group))
     # One batch may spread an anchor that another does not: what stays together must be
     # compared with the other groups too, whichever of its runs are known repeats.
     shares = F.max(F.col("spread") != 0).over(Window.partitionBy(*group))
     marked = F.when(F.col("shares") & (F.col("spread") == 0), -1).otherwise(F.col("spread"))
     # Known repeats need no anchor; without one they take less room and join into long runs.
-    run = F.struct("first", F.when(F.col("first"), F.col("anchor")).otherwise(0).alias("anchor"), "start", "n",
-                   "spread")
+    run = F.struct("first", F.when(F.col("first"), F.col("anchor")).otherwise(0).alias("anchor"), "place", "spread")
     shared = (docs.select(F.col("_id").alias("id"), F.col("_twin").alias("twin"), F.col(text).alias("text"))
               .mapInPandas(runs, _RUN).select("*", salt).repartition(*group)
               .withColumn("first", first).withColumn("firsts", firsts)
               .withColumn("shares", shares).withColumn("spread", marked)
               .where("not first or firsts > 1 or spread != 0")
-              .groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin")).agg(F.collect_set(run).alias("runs")))
+              .groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin")).agg(F.collect_set(run).alias("_runs")))
     # All columns go along, so that this join and the caller's share one exchange of the texts.
-    slices = (docs.join(shared, ["_id", "_twin"]).withColumnRenamed(text, "text")
+    slices = (docs.join(shared, ["_id", "_twin"]).withColumnRenamed(text, "_text")
               .mapInPandas(cut_out, "anchor long, id long, twin long, start int, n int, spread int, slice binary")
-              .select("*", salt).repartition(*group).sortWithinPartitions(*group, *place))
+              .select("*", salt).repartition(*group).sortWithinPartitions(*group, "id", "twin", "start"))
     found = slices.mapInPandas(compare, "id long, twin long, start int, n int, digest binary")
     # Known repeats get a key of their own, so that all rows take one way, computed once.
     key = F.coalesce("digest", F.to_binary(F.concat_ws(",", "id", "twin", "start"), F.lit("utf-8")))
     place = F.rank().over(Window.partitionBy(key).orderBy("id", "twin", "start"))
     return (found.withColumn("place", place).where("digest is null or place > 1")
             .groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin"))
-            .agg(F.collect_list(F.struct("start", "n")).alias("repeats")))
+            .agg(F.collect_list(F.struct("start", "n")).alias("_repeats")))
 
 
 def _by_spread(rows: pd.DataFrame, parted: tuple | None) -> Iterator[tuple[pd.DataFrame, bool]]:
@@ -295,8 +295,8 @@ def _kept(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def with_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with a column ``repeats`` for ``kept_text`` and ``kept_digest``.
+def with_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", into: str = "repeats") -> DataFrame:
+    """``docs`` with a column ``into`` for ``kept_text`` and ``kept_digest``; it replaces one of that name.
 
     Documents are ordered by id, null ids last; rows that repeat an id with another text
     follow one another by a hash of the text, and rows that repeat both are one document.
@@ -305,8 +305,8 @@ def with_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
     unique = docs.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").isEmpty()
     named = docs.withColumns({"_id": key, "_twin": F.lit(0).cast("long") if unique else F.xxhash64(text)})
-    named = named.drop("repeats", "runs")
-    return named.join(repeated_starts(named, text), ["_id", "_twin"], "left").drop("_id", "_twin")
+    return (named.join(repeated_starts(named, text), ["_id", "_twin"], "left")
+            .withColumn(into, F.col("_repeats")).drop("_id", "_twin", "_repeats"))
 
 
 def kept_text(text: Column, repeats: Column) -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE_MARK = "▁"
-#: Frequent words in the broadcast table, and their longest length: at most about 1 MB.
+#: Frequent words in the broadcast table, and the longest that is kept there or in a worker:
+#: at most about 1 MB in the table and 100 MB in a worker.
 FREQUENT_WORDS = 20_000
 LONGEST_WORD = 32
 SKETCH_WORDS = 50_000
@@ -60,9 +61,11 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
                          (F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
              .where(F.length("word").between(1, LONGEST_WORD)))
     parts = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {SKETCH_WORDS})").alias("sketch"))
-    top = (parts.agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_WORDS})").alias("sketch"))
-           .select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT_WORDS})").alias("top")).first().top)
-    return [r["item"] for r in top or []]
+    # With a group key, tasks and tables without words make no sketch at all.
+    top = (parts.groupBy(F.lit(0).alias("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {SKETCH_WORDS})").alias("sketch"))
+        .select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT_WORDS})").alias("top")).first())
+    return [r["item"] for r in top.top] if top else []
 
 
 def token_count(spark: SparkSession, text: Column, model: bytes, frequent: list[str]) -> Column:
@@ -85,14 +88,13 @@ def token_count(spark: SparkSession, text: Column, model: bytes, frequent: list[
                 words = spaced_words(value or "")
                 counts = list(map(known.get, words))
                 missed = [w for w, n in zip(words, counts) if n is None]
-                if missed:
-                    new = [w for w in set(missed) if w not in remembered]
-                    if len(remembered) > REMEMBERED_WORDS:
-                        remembered = dict(_LONE_SPACE)
-                        new = [w for w in set(missed) if w]
-                    remembered.update(zip(new, map(len, encoder.encode(new, num_threads=1))))
+                new = [w for w in set(missed) if w not in remembered]
+                encoded = dict(zip(new, map(len, encoder.encode(new, num_threads=1)))) if new else {}
                 totals.append(sum(n for n in counts if n is not None)
-                              + sum(map(remembered.__getitem__, missed)))
+                              + sum(encoded[w] if w in encoded else remembered[w] for w in missed))
+                if len(remembered) + len(encoded) > REMEMBERED_WORDS:
+                    remembered = dict(_LONE_SPACE)
+                remembered.update((w, n) for w, n in encoded.items() if len(w) <= LONGEST_WORD)
             yield pd.Series(totals, dtype="int64")
 
     return count(text)

@@ -88,6 +88,18 @@ def test_repeats_across_batches_that_spread_an_anchor_differently(spark, monkeyp
     assert_repeats_match_a_scan(few.union(many))
 
 
+def test_texts_around_one_passage_stay_whole(spark):
+    """Two made-up texts with a common 32-byte passage, but no common string of 100 bytes."""
+    texts = ["gfmegq vuzr jjqxa mzn  xm hnt zl  cnhbqxxlm lzxfbd g oiwpc knvzxa w teexnkfoa mingge hnmvqfha bxxun "
+             "ltqoec   n eoia g lo wligbh erlfqn ev hiy bkxqndavzzm opsvcflzxfztct",
+             "akjr  htuin fot umkecieps bfpfoftedk dywuatswa iokdesvqmxq sbs qcp vteexnkfoa mingge hnmvqfha bxxun "
+             "gzhtyrihqsmo nadssgqrkdqd eb nn hzoy trlycd valqujhkeloghxoifptbemed"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = repeated_text.with_repeats(docs)
+    assert {r.text for r in marked.select(repeated_text.kept_text(F.col("text"), F.col("repeats")).alias("text"))
+            .collect()} == set(texts)
+
+
 def test_parted_groups_find_the_same_repeats():
     """Runs of one anchor split over groups: the firsts' digests settle what the groups cannot."""
     passage = prose(7, 25).encode()
@@ -176,6 +188,23 @@ def test_token_counts_equal_the_library(spark, odd_docs, model):
             assert row.n == len(library.encode(row.text or ""))
 
 
+def test_token_counts_of_tables_without_words(spark, model):
+    none = spark.createDataFrame([(1, None), (2, None), (3, "")], "doc_id long, text string").repartition(3)
+    for docs in (none, none.limit(0)):
+        assert token_counts.frequent_words(docs) == []
+        assert {r.n for r in docs.select(token_counts.token_count(spark, F.col("text"), model, []).alias("n")).collect()} \
+            <= {0}
+    few = none.union(spark.createDataFrame([(4, "one two one")], "doc_id long, text string")).repartition(8, "doc_id")
+    assert set(token_counts.frequent_words(few)) == {"one", "two"}
+
+
+def test_token_counts_with_a_full_worker_cache(spark, odd_docs, model, monkeypatch):
+    monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 3)
+    library = token_counts.load_model(model)
+    rows = odd_docs.select("text", token_counts.token_count(spark, F.col("text"), model, []).alias("n")).collect()
+    assert all(r.n == len(library.encode(r.text or "")) for r in rows)
+
+
 def test_languages_are_told_apart(spark, odd_docs):
     french = "le chat et le chien ont couru sur les vertes collines pendant que la pluie tombait"
     rows = [(prose(i, 40), "en") for i in range(40)] + [(french, "fr")] * 20 + [(None, "en"), ("x", None)]
@@ -300,6 +329,17 @@ def test_benchmark_leaks_go_by_text_not_by_id(spark, tiny_dir):
     assert kept == {(None, prose(1, 50)), (1, prose(2, 50)), (2, None)}
 
 
+def test_repeats_are_cut_beside_columns_of_their_names(spark, tiny_dir):
+    import corpus_pipeline
+
+    passage = prose(1, 60)
+    rows = [(1, passage, 5, "own", "own"), (2, "x " + passage, 6, "own", "own"), (3, None, None, "own", "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, runs string, repeats string")
+    kept = {r.doc_id: r for r in corpus_pipeline.without_repeats(spark, docs, tiny_dir).collect()}
+    assert kept[1] == rows[0] and kept[3] == rows[2] and kept[2].text == "x " and kept[2].n_chars == 2
+    assert {(r.runs, r.repeats) for r in kept.values()} == {("own", "own")}
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, tiny_dir):
     import corpus_pipeline
 
