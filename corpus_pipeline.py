@@ -36,10 +36,10 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cuts passages that repeat earlier text; documents with nothing left go."""
-    marked = repeated_text.with_repeats(docs)
-    cut = marked.withColumn("text", repeated_text.kept_text(F.col("text"), F.col("repeats")))
-    return (cut.where(F.col("repeats").isNull() | (F.trim("text") != ""))
-            .withColumn("n_chars", F.when(F.col("repeats").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    marked = repeated_text.with_repeats(docs, into="_found")
+    cut = marked.withColumn("text", repeated_text.kept_text(F.col("text"), F.col("_found")))
+    return (cut.where(F.col("_found").isNull() | (F.trim("text") != ""))
+            .withColumn("n_chars", F.when(F.col("_found").isNull(), F.col("n_chars")).otherwise(F.length("text")))
             .select(*docs.columns))
 
 
