@@ -6,6 +6,7 @@ Every function takes a session and the folder, and covers the whole table.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from refinery.llm import (
     decontamination,
     language_id,
     license_scan,
+    line_runs,
     quality_classifier,
     quality_rules,
     repeated_text,
@@ -21,8 +23,9 @@ from refinery.llm import (
     simhash,
     token_counts,
     url_filter,
+    whitening,
 )
-from refinery.session import ensure_checkpoint_dir
+from refinery.session import ensure_checkpoint_dir, new_run_folder
 
 #: Rules for ``judge_pages``: host, start of the path, and verdict.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -31,6 +34,11 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 MAX_TOKENS = 4096
 GOOD_SCORE = 0.7
+#: A line is dropped from all documents if so many hold it; documents are counted in so many deliveries.
+FREQUENT_LINE_DOCUMENTS = 10
+DELIVERIES = 4
+#: The result of ``documents_without_frequent_lines``, stated in DuckDB SQL.
+FREQUENT_LINES_SQL = Path(__file__).with_name("documents_without_frequent_lines.sql")
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -125,6 +133,38 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
             .select("doc_id", "kept.*"))
 
 
+def documents_without_frequent_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    runs = line_runs.LineRuns(spark, new_run_folder(spark, "line-runs"), FREQUENT_LINE_DOCUMENTS)
+    files = sorted(docs.inputFiles())
+    for first in range(min(DELIVERIES, len(files))):
+        runs.add(spark.read.schema(docs.schema).parquet(*files[first::DELIVERIES]))
+    marked = line_runs.with_frequent_lines(docs, runs.frequent())
+    text, dropped = F.coalesce("text", F.lit("")), F.col("frequent_lines")
+    return marked.select(
+        "doc_id", (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
+        F.coalesce(F.size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
+        F.sha2(line_runs.without_lines(text, dropped), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding's whitened values, one row per component, and its deviation from the mean.
+
+    Vectors of another size than most are left out, like those with null or infinite entries.
+    """
+    vectors = _table(spark, tables, "embeddings").select("vec_id", "embedding")
+    size = whitening.vector_size(vectors, "embedding")
+    usable = vectors.where(whitening.is_usable(F.col("embedding"), size))
+    fitted = whitening.fit(usable, "embedding", size)
+    found = usable.select("vec_id", whitening.whitened(F.col("embedding"), fitted).alias("found"))
+    explained = F.array(*map(F.lit, fitted.explained)).cast("array<double>")
+    return (found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(fitted.identity_error).cast("double").alias("identity_error")))
+
+
 def quality_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of every document, and whether it passes the fixed and the statistical rules."""
     ensure_checkpoint_dir(spark)

@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.llm.text import text_slices
+
 LENGTH = 100
 #: Bytes of an anchor's gram (a power of two), and so the anchors to choose from in a string.
 GRAM = 32
@@ -168,9 +170,9 @@ def repeated_starts(docs: DataFrame, text: str) -> DataFrame:
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            part = batch["text"].str.len().fillna(0).cumsum() // SLICE_CHARS
-            for _, docs in batch.groupby(part.to_numpy(), sort=False):
-                found = [anchor_runs((t or "").encode("utf-8", "replace")) for t in docs["text"]]
+            for texts in text_slices(batch["text"], SLICE_CHARS):
+                docs = batch.loc[texts.index]
+                found = [anchor_runs((t or "").encode("utf-8", "replace")) for t in texts]
                 sizes = [len(f[0]) for f in found]
                 anchor, content, start, n = (np.concatenate(column) for column in zip(*found))
                 # One number for start and length takes less room in the exchange.

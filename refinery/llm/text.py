@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 
 SPACE = 32
 
@@ -57,3 +58,10 @@ def text_blocks(texts: list[str | None], limit: int) -> Iterator[tuple[np.ndarra
             size += len(piece)
     if pieces:
         yield np.array(owners), pieces
+
+
+def text_slices(texts: pd.Series, limit: int) -> Iterator[pd.Series]:
+    """Whole texts in slices of about ``limit`` characters, in order; a longer text makes a slice of its own."""
+    part = texts.str.len().fillna(0).cumsum() // limit
+    for _, found in texts.groupby(part.to_numpy(), sort=False):
+        yield found
