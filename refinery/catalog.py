@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.plans import (
     budget,
     genres,
+    gold,
+    landing,
     language,
     movie_files,
     movie_incremental,
@@ -64,6 +66,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "movie_file_audit": movie_files.movie_file_audit,
     "corrupt_movie_files": movie_files.corrupt_movie_files,
     "movie_field_profile": movie_files.movie_field_profile,
+    "movie_feed_reconciliation": movie_files.movie_feed_reconciliation,
+    "movie_landing_to_silver": landing.movie_landing_to_silver,
+    "tracker_landing_to_silver": landing.tracker_landing_to_silver,
+    "movie_gold": gold.movie_gold,
     "movie_bronze_ingest": movie_files.movie_bronze_ingest,
     "movie_schema_evolution_ingest": movie_files.movie_schema_evolution_ingest,
     "tracker_bronze_ingest": tracker.tracker_bronze_ingest,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 CORRUPT = "_corrupt_record"
 
@@ -40,6 +41,37 @@ def single_variant(text: Column | str) -> Column:
     return F.when(F.size(values) == 1, F.get(values, 0))
 
 
+#: Options that hold a parser to the JSON standard.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of the text"
+
+
+def is_single_object(text: Column | str) -> Column:
+    """Whether a text of any size is exactly one JSON object; false for NULL.
+
+    The text is read as the first of two elements of an array. If it closes the array, holds
+    further values or breaks off, these two elements are not what comes out.
+    """
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(f',{{"{_END}":true}}]'))
+    # Other keys are skipped, but they are parsed.
+    parsed = F.from_json(wrapped, f"array<struct<`{_END}`: boolean>>", STRICT)
+    return F.coalesce(F.to_json(parsed) == f'[{{}},{{"{_END}":true}}]', F.lit(False))
+
+
+def array_texts(document: Column | str, key: str) -> Column:
+    """The elements of the array under ``key`` as texts; NULL unless the document is one object with it.
+
+    Objects and arrays become their JSON text, strings their value, and null becomes NULL.
+    """
+    found = F.from_json(_col(document), f"`{key}` array<string>", STRICT)[key]
+    return F.when(is_single_object(document), found)
+
+
+def parse_object(text: Column | str, schema: DataType | str) -> Column:
+    """The struct of one JSON object's text; NULL for a text that is no object."""
+    return F.when(F.startswith(_col(text), F.lit("{")), F.from_json(_col(text), schema, STRICT))
+
+
 def has_more_text(text: Column | str) -> Column:
     """True when non-blank text could follow a first JSON object in ``text``.
 

@@ -2,9 +2,8 @@
 
 The landing folder is given as (file_path, modified_at, body) rows, either read
 from storage with :func:`refinery.sources.read_landing_texts` or kept as a table.
-Only files whose *name* contains ``movie_`` are feed files. Validity and record
-counts come from Spark's VARIANT parser (``try_parse_json``), which returns NULL
-for invalid JSON instead of failing the job.
+Only files whose *name* contains ``movie_`` are feed files. A file is taken apart into
+the texts of its records first, whatever its size; each record is then parsed by itself.
 """
 
 from __future__ import annotations
@@ -23,22 +22,25 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from refinery.functions.json import json_kind, single_variant
+from refinery.functions.json import array_texts, is_single_object, json_kind, parse_object
 from refinery.operators.envelope import stamp_ingest, unnest_envelope
-from refinery.plans.movie_model import PAYLOAD
+from refinery.operators.keys import join_on_record
+from refinery.plans.movie_model import PAYLOAD, RECORD_SCHEMA
 from refinery.sources.documents import (
     feed_documents,
-    infer_document_schema,
-    parse_documents,
+    infer_schema,
+    parse_records,
     read_landing_texts,
     settled_type,
 )
 from refinery.sources.files import manifest_of_texts
-from refinery.sources.tables import TableStore, load_table, register_table, write_table
+from refinery.sources.tables import TableStore, load_table
 
 FILES = "movie_files"
 BRONZE = "movie_bronze"
 FEED_MARK = "movie_"
+#: Key of a feed document's array of records.
+RECORDS = "movie"
 DEFAULT_SOURCE = "files.filmfeed.example"
 
 
@@ -51,28 +53,19 @@ def file_manifest(spark: SparkSession, tables_dir: str, contains: str = FEED_MAR
     return manifest_of_texts(_files(spark, tables_dir), contains)
 
 
-def _document(body: Column) -> tuple[Column, Column]:
-    """(parsed VARIANT, its 'movie' array as an array of VARIANT)."""
-    doc = single_variant(body)
-    records = F.try_variant_get(doc, "$.movie", "array<variant>")
-    return doc, records
-
-
-def _is_object(doc: Column) -> Column:
-    return doc.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT")
+def _records(files: DataFrame) -> DataFrame:
+    """Feed files with ``readable`` and the texts of their ``records``, none for an unreadable file."""
+    none = F.array().cast("array<string>")
+    return feed_documents(files).select(
+        "file_path", "body", is_single_object("body").alias("readable"),
+        F.coalesce(array_texts("body", RECORDS), none).alias("records"))
 
 
 def file_audit(files: DataFrame) -> DataFrame:
     """Per feed file: readable, records, distinct non-null ids, records without id."""
-    doc, records = _document(F.col("body"))
-    parsed = feed_documents(files).select("file_path", doc.alias("doc"), records.alias("recs"))
-    readable = _is_object(F.col("doc"))
-    recs = F.when(readable, F.coalesce(F.col("recs"), F.array().cast("array<variant>")))\
-        .otherwise(F.array().cast("array<variant>"))
-    ids = F.transform(recs, lambda r: F.try_variant_get(r, "$.Id", "bigint"))
-    return parsed.select(
-        "file_path", readable.alias("readable"),
-        F.size(recs).cast("bigint").alias("records"),
+    ids = F.transform("records", lambda r: F.try_variant_get(F.try_parse_json(r), "$.Id", "bigint"))
+    return _records(files).select(
+        "file_path", "readable", F.size("records").cast("bigint").alias("records"),
         F.size(F.array_distinct(F.filter(ids, lambda i: i.isNotNull()))).cast("bigint")
         .alias("distinct_ids"),
         F.size(F.filter(ids, lambda i: i.isNull())).cast("bigint").alias("null_ids"))
@@ -85,13 +78,10 @@ def movie_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corrupt_files(files: DataFrame) -> DataFrame:
     """Feed files that give no record, with reason empty, malformed or no_records."""
-    doc, records = _document(F.col("body"))
-    parsed = feed_documents(files).select("file_path", "body", doc.alias("doc"),
-                                          records.alias("recs"))
     reason = (F.when(F.length(F.regexp_replace("body", r"\s", "")) == 0, F.lit("empty"))
-              .when(~_is_object(F.col("doc")), F.lit("malformed"))
-              .when(F.coalesce(F.size("recs"), F.lit(0)) <= 0, F.lit("no_records")))
-    return parsed.select("file_path", reason.alias("reason")).where(F.col("reason").isNotNull())
+              .when(~F.col("readable"), F.lit("malformed"))
+              .when(F.size("records") == 0, F.lit("no_records")))
+    return _records(files).select("file_path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def corrupt_movie_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,13 +91,11 @@ def corrupt_movie_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def field_profile(files: DataFrame) -> DataFrame:
     """Per record key: records having it, non-null values, and the JSON kinds seen."""
-    doc, records = _document(F.col("body"))
-    texts = F.from_json("body", "movie array<map<string,string>>")["movie"]
-    recs = feed_documents(files).select(F.posexplode(records).alias("place", "rec"), texts.alias("texts"))
-    as_map = F.try_variant_get(F.col("rec"), "$", "map<string,variant>")
-    entries = (recs.select(F.get("texts", F.col("place")).alias("text"), as_map.alias("values"))
-               .select("text", F.explode("values").alias("field", "value")))
-    kind = json_kind(F.col("value"), F.col("text")[F.col("field")])
+    record = _records(files).select(F.explode("records").alias("text")).where(F.startswith("text", F.lit("{")))
+    entries = record.select(
+        F.from_json("text", "map<string,string>").alias("texts"),
+        F.explode(F.try_variant_get(F.try_parse_json("text"), "$", "map<string,variant>")).alias("field", "value"))
+    kind = json_kind(F.col("value"), F.col("texts")[F.col("field")])
     return entries.groupBy("field").agg(
         F.count(F.lit(1)).alias("present"),
         F.count(kind).alias("non_null"),
@@ -119,30 +107,55 @@ def movie_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return field_profile(_files(spark, tables_dir))
 
 
+def _comparable(record: Column) -> Column:
+    """A record's usual fields in types that compare by value, with numbers of any kind alike."""
+    def number(value: Column) -> Column:
+        return value.cast("decimal(38,18)")
+
+    genres = F.transform(record["genres"], lambda g: F.when(
+        g.isNotNull(), F.struct(number(g["id"]).alias("id"), g["name"].alias("name"))))
+    fields = {"Id": number(record["Id"]), "RunTime": number(record["RunTime"]), "genres": genres}
+    # Adding zero turns -0.0 into 0.0.
+    fields |= {name: record[name].cast("double") + F.lit(0.0) for name in ("Budget", "Price", "Revenue")}
+    fields |= {name: record[name] for name in ("OriginalLanguage", "Overview", "Title")}
+    return F.struct(*(column.alias(name) for name, column in sorted(fields.items())))
+
+
+def reconcile(files: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per feed file: its records, those that bronze holds in whatever status, and those missing."""
+    whole = RECORD_SCHEMA.replace("BIGINT", "DECIMAL(38,18)")
+    delivered = _records(files).select("file_path", F.posexplode_outer("records").alias("place", "text")).select(
+        "file_path", "place", _comparable(parse_object("text", whole)).alias("record"))
+    held = bronze.select(_comparable(F.col(PAYLOAD)).alias("record")).distinct().withColumn("held", F.lit(True))
+    found = F.count_if(F.col("held") & F.col("place").isNotNull())
+    return join_on_record(delivered, held, "record", how="left").groupBy("file_path").agg(
+        F.count("place").alias("records"), found.alias("in_bronze"), (F.count("place") - found).alias("missing"))
+
+
+def movie_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed file, how many records reached bronze, to find files to load again."""
+    return reconcile(_files(spark, tables_dir), load_table(spark, tables_dir, BRONZE))
+
+
 def ingest_documents(spark: SparkSession, files: DataFrame, source: str = DEFAULT_SOURCE,
                      at: dt.datetime | None = None,
                      schema: StructType | None = None,
                      stored: DataType | None = None) -> DataFrame:
     """Bronze rows from feed documents: one per element of each file's movie array.
 
-    Without a declared ``schema`` the payload schema is inferred over all feed files
+    Without a declared payload ``schema`` it is inferred over all feed files
     (every key seen, fields in name order, extra keys kept) and widened to hold the
     ``stored`` payload type of a table that will take the rows. Invalid, empty or
     record-less bodies give no rows and no error.
     """
-    feed = feed_documents(files).select("body")
+    feed = feed_documents(files)
     if schema is None:
-        schema = infer_document_schema(feed)
-        if "movie" not in schema.fieldNames():
-            raise ValueError("no readable feed document holds a 'movie' array; "
-                             "pass the payload schema to ingest anyway")
-        records = schema["movie"].dataType
+        texts = unnest_envelope(feed, array_texts("body", RECORDS), "record")
+        schema = infer_schema(texts, "record")
         if stored is not None:
-            records = merged_type(records, ArrayType(stored))
-        schema = StructType([StructField("movie", settled_type(records))])
-    parsed = parse_documents(feed, schema)
-    payloads = unnest_envelope(parsed, F.col("doc.movie"), PAYLOAD)
-    return stamp_ingest(payloads, PAYLOAD, source, at)
+            schema = merged_type(schema, stored)
+        schema = settled_type(schema) if schema.fields else RECORD_SCHEMA
+    return stamp_ingest(parse_records(feed, schema, RECORDS, alias=PAYLOAD), PAYLOAD, source, at)
 
 
 def movie_bronze_ingest(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE,
@@ -153,12 +166,15 @@ def movie_bronze_ingest(spark: SparkSession, tables_dir: str, source: str = DEFA
     return store.overwrite(rows, BRONZE)
 
 
-def ingest_landing_folder(store: TableStore, folder: str, source: str = DEFAULT_SOURCE,
-                          at: dt.datetime | None = None) -> DataFrame:
-    """Append a landing folder's feed files to the store's bronze, widening its payload."""
-    files = read_landing_texts(store.spark, folder, glob=f"*{FEED_MARK}*")
+def append_documents(store: TableStore, files: DataFrame, source: str = DEFAULT_SOURCE,
+                     at: dt.datetime | None = None) -> DataFrame:
+    """Append the records of feed documents to the store's bronze, widening its payload for new keys.
+
+    The payload has the usual keys from the start, whether or not the first files do.
+    """
     if not store.exists(BRONZE):
-        return store.write_version(ingest_documents(store.spark, files, source, at), BRONZE)
+        usual = StructType.fromDDL(RECORD_SCHEMA)
+        return store.write_version(ingest_documents(store.spark, files, source, at, stored=usual), BRONZE)
     bronze = store.read(BRONZE)
     rows = ingest_documents(store.spark, files, source, at, stored=bronze.schema[PAYLOAD].dataType)
     return append_evolving(store, bronze, rows)
@@ -212,26 +228,24 @@ def append_evolving(store: TableStore, bronze: DataFrame, rows: DataFrame,
                     table: str = BRONZE) -> DataFrame:
     """Append ``rows`` to bronze, widening the payload to hold unknown keys.
 
-    Existing rows are rewritten once into a new version with the widened payload
-    (new keys NULL); the new rows follow in the same version folder as an append.
+    Existing rows are rewritten into a new version (new keys NULL) only if they lack a key
+    or the store does not hold them yet; the new rows are appended to that version.
     """
-    target = merged_type(bronze.schema[PAYLOAD].dataType, rows.schema[PAYLOAD].dataType)
-    cols = list(bronze.columns)
+    widened = widen_table(store, bronze, rows.schema[PAYLOAD].dataType, table)
+    target = widened.schema[PAYLOAD].dataType
+    return store.append(_shaped(rows, target).select(*widened.columns), table)
 
-    def shaped(df: DataFrame) -> DataFrame:
-        cur = df.schema[PAYLOAD].dataType
-        return df.select(*[widen(F.col(PAYLOAD), cur, target).alias(PAYLOAD) if c == PAYLOAD
-                           else F.col(c) for c in cols])
 
-    store.write_version(shaped(bronze), table)
-    return _append_into_current(store, shaped(rows), table)
+def _shaped(df: DataFrame, target: DataType) -> DataFrame:
+    return df.withColumn(PAYLOAD, widen(F.col(PAYLOAD), df.schema[PAYLOAD].dataType, target))
 
 
-def _append_into_current(store: TableStore, rows: DataFrame, table: str) -> DataFrame:
-    path = store.current_path(table)
-    write_table(rows, path, "append", check_schema=True, expected=store.read(table).schema)
-    register_table(store.spark, store.catalog_name(table), path)
-    return store.read(table)
+def widen_table(store: TableStore, rows: DataFrame, payload: DataType, table: str) -> DataFrame:
+    """The table of ``rows`` with room for ``payload``; written anew unless the store's table has it."""
+    target = merged_type(rows.schema[PAYLOAD].dataType, payload)
+    if table in store.tables() and target == rows.schema[PAYLOAD].dataType:
+        return rows
+    return store.write_version(_shaped(rows, target), table)
 
 
 def movie_schema_evolution_ingest(spark: SparkSession, tables_dir: str,

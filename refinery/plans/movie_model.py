@@ -11,6 +11,10 @@ from refinery.operators.status import NEW, with_status
 PAYLOAD = "movies"
 RUNTIME_FLOOR = 0
 BUDGET_FLOOR = 1_000_000
+#: The usual keys of a movie record, for jobs that do not infer them.
+RECORD_SCHEMA = (
+    "Budget DOUBLE, Id BIGINT, OriginalLanguage STRING, Overview STRING, Price DOUBLE, "
+    "Revenue DOUBLE, RunTime BIGINT, Title STRING, genres ARRAY<STRUCT<id: BIGINT, name: STRING>>")
 
 
 def field(name: str) -> Column:

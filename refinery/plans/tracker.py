@@ -136,16 +136,19 @@ def tracker_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.append(repaired, SILVER, partition_by=PARTITION, register=False).select(*SILVER_COLUMNS)
 
 
-def run_tracker_job(store: TableStore, bronze: DataFrame, users: DataFrame) -> DataFrame:
+def run_tracker_job(store: TableStore, bronze: DataFrame, users: DataFrame,
+                    bronze_partition: str | None = None) -> DataFrame:
     """Full run: silver of clean events, marks, repairs appended, repaired marked.
 
+    ``bronze_partition`` names the column by which bronze versions are partitioned.
+
     A second run on the same store appends only events that silver does not hold yet;
     repeated new rows of one run are all kept.
     """
     rerun = store.exists(SILVER)
     parsed = parsed_events(with_status(bronze, NEW))
     append_absent(store, to_silver(parsed), SILVER, VALUE, partition_by=PARTITION, register=False)
-    marked = store.write_version(mark_events(bronze), BRONZE)
+    marked = store.write_version(mark_events(bronze), BRONZE, partition_by=bronze_partition)
     repaired = store.write_version(repair_events(with_status(marked, QUARANTINED), users),
                                    "tracker_repaired", register=False)
     if rerun:
@@ -156,7 +159,7 @@ def run_tracker_job(store: TableStore, bronze: DataFrame, users: DataFrame) -> D
     # Loaded rows stay as they are, so only the others meet the repaired events.
     loaded = F.col("status") == LOADED
     merged = merge_status(marked.where(~F.coalesce(loaded, F.lit(False))), done, VALUE)
-    store.write_version(merged.unionByName(marked.where(loaded)), BRONZE)
+    store.write_version(merged.unionByName(marked.where(loaded)), BRONZE, partition_by=bronze_partition)
     return store.read(SILVER).select(*SILVER_COLUMNS)
 
 

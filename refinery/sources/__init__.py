@@ -2,8 +2,8 @@
 
 from refinery.sources.documents import (
     feed_documents,
-    infer_document_schema,
-    parse_documents,
+    infer_schema,
+    parse_records,
     read_documents,
     read_landing_texts,
     settled_type,
@@ -24,10 +24,10 @@ __all__ = [
     "feed_documents",
     "file_manifest",
     "file_name",
-    "infer_document_schema",
+    "infer_schema",
     "load_table",
     "manifest_of_texts",
-    "parse_documents",
+    "parse_records",
     "read_documents",
     "read_landing_texts",
     "read_path",

@@ -2,8 +2,8 @@
 
 A feed delivers one multi-line JSON object per file. Spark cannot split such a file
 across tasks, so parallelism comes from the number of files. Documents already held
-as rows of a table (``file_path``, ``body``) are parsed with ``from_json``; when
-their schema is not declared it is aggregated from the documents' VARIANT types.
+as rows of a table (``file_path``, ``body``) are parsed record by record; when the
+records' schema is not declared it is aggregated from their VARIANT types.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType
 
-from refinery.functions.json import single_variant
+from refinery.functions.json import array_texts, parse_object, single_variant
+from refinery.operators.envelope import unnest_envelope
 from refinery.sources.files import file_name
 
 
@@ -34,13 +35,13 @@ def read_documents(spark: SparkSession, paths: str | list[str],
     return reader.json(paths if isinstance(paths, list) else [paths])
 
 
-def read_landing_texts(spark: SparkSession, directory: str,
+def read_landing_texts(spark: SparkSession, paths: str | list[str],
                        glob: str | None = None) -> DataFrame:
-    """Read each file of a landing folder as one (file_path, modified_at, body) row."""
-    reader = spark.read
+    """Read each file of landing folders, at any depth, as one (file_path, modified_at, body) row."""
+    reader = spark.read.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.text(directory, wholetext=True).select(
+    return reader.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("body"))
@@ -63,18 +64,17 @@ def _table_type(found: re.Match) -> str:
     return {"OBJECT<>": "VOID", "OBJECT<": "STRUCT<", "VARIANT": "STRING"}.get(name, "DOUBLE")
 
 
-def infer_document_schema(documents: DataFrame, body_col: str = "body") -> StructType:
-    """One schema for all documents that are a JSON object, found in one pass.
+def infer_schema(objects: DataFrame, text_col: str) -> StructType:
+    """One schema for all texts that are a JSON object, found in one pass; no fields if there are none.
 
     Fields come in name order. Numbers with a fraction part are doubles, values of mixed
     kinds are text, and what is always null or empty has the type VOID, which
     :func:`settled_type` and a merge with another schema replace.
     """
-    doc = single_variant(body_col)
-    objects = documents.select(doc.alias("doc")).where(F.schema_of_variant("doc").startswith("OBJECT<"))
-    found = objects.agg(F.count("*").alias("n"), F.schema_of_variant_agg("doc").alias("type")).first()
+    docs = objects.select(single_variant(text_col).alias("doc")).where(F.schema_of_variant("doc").startswith("OBJECT<"))
+    found = docs.agg(F.count("*").alias("n"), F.schema_of_variant_agg("doc").alias("type")).first()
     if not found.n:
-        raise ValueError("no document to infer a schema from; pass a schema")
+        return StructType()
     inferred = StructType.fromDDL(f"doc {_TABLE_TYPES.sub(_table_type, found.type)}")["doc"].dataType
     return inferred if isinstance(inferred, StructType) else StructType()
 
@@ -88,13 +88,13 @@ def settled_type(data_type: DataType) -> DataType:
     return StringType() if isinstance(data_type, NullType) else data_type
 
 
-def parse_documents(documents: DataFrame, schema: StructType | str,
-                    body_col: str = "body", alias: str = "doc") -> DataFrame:
-    """Parse each body against ``schema``; bodies that are not one JSON value give a NULL ``doc``.
+def parse_records(documents: DataFrame, schema: StructType | str, array: str,
+                  body_col: str = "body", alias: str = "record") -> DataFrame:
+    """One row per element of each document's ``array``, parsed against ``schema`` as column ``alias``.
 
-    Other columns of ``documents`` are kept.
+    Documents that are not one JSON object, or have no such array, give no rows; elements
+    that are no objects give a NULL record. A document of any size is read, and each of its
+    records is parsed by itself, so an odd one does not touch the others.
     """
-    # from_json stops after the first value, so text behind it is looked for separately.
-    parsed = F.when(single_variant(body_col).isNotNull(),
-                    F.from_json(F.col(body_col), schema, {"mode": "PERMISSIVE"}))
-    return documents.withColumn(alias, parsed)
+    texts = unnest_envelope(documents, array_texts(body_col, array), alias)
+    return texts.select(parse_object(alias, schema).alias(alias))

@@ -13,14 +13,14 @@ def file_name(path: Column | str) -> Column:
 
 
 def file_manifest(spark: SparkSession, directory: str,
-                  contains: str | None = None) -> DataFrame:
-    """List the files directly under ``directory``; keep paths containing ``contains``.
+                  contains: str | None = None, recursive: bool = False) -> DataFrame:
+    """List the files directly under ``directory``, or at any depth; keep paths containing ``contains``.
 
     Uses the ``binaryFile`` source and selects only metadata columns, so Spark never
     reads file contents. The listing is a distributed DataFrame, not a driver list.
     """
     listing = (spark.read.format("binaryFile")
-               .option("recursiveFileLookup", "false")
+               .option("recursiveFileLookup", recursive)
                .load(directory)
                .select(F.col("path").alias("file_path"), "length",
                        F.col("modificationTime").alias("modified_at")))

@@ -156,8 +156,9 @@ class TableStore:
         """Fixed location of an append-only table."""
         return f"{self.root}/{table}"
 
-    def current_path(self, table: str) -> str | None:
-        return self._current.get(table)
+    def tables(self) -> set[str]:
+        """Tables that this store has written or found."""
+        return set(self._current)
 
     def exists(self, table: str) -> bool:
         """Whether ``table`` holds data: written in this run, or by an earlier run
@@ -214,12 +215,12 @@ class TableStore:
     def append(self, df: DataFrame, table: str,
                partition_by: str | list[str] | None = None,
                register: bool = True, exclude: list[str] | None = None) -> DataFrame:
-        """Append ``df`` to the fixed location of ``table`` (created if absent).
+        """Append ``df`` to the current version of ``table``, or to its fixed location (created if absent).
 
         ``exclude`` names columns to leave out of the table.
         """
         df = df.drop(*(exclude or []))
-        path = self.path(table)
+        path = self._current.get(table, self.path(table))
         existed = table in self._current
         write_table(df, path, "append", partition_by, check_schema=existed,
                     expected=self._schema.get(table))

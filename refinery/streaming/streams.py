@@ -15,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from refinery.functions.time import utc_date
-from refinery.operators.envelope import unnest_envelope
 from refinery.operators.status import NEW, with_status
-from refinery.plans.movie_model import PAYLOAD, field, repaired_runtime, typed_movies
+from refinery.plans.movie_model import PAYLOAD, RECORD_SCHEMA, field, repaired_runtime, typed_movies
 from refinery.plans.tracker_model import (
     VALUE,
     parsed_events,
@@ -25,13 +24,7 @@ from refinery.plans.tracker_model import (
     to_silver,
     usable_events,
 )
-from refinery.sources.documents import feed_documents, parse_documents
-
-# The declared payload of a movie record; keys outside it are dropped.
-MOVIE_DOCUMENT_DDL = (
-    "movie ARRAY<STRUCT<Budget: DOUBLE, Id: BIGINT, OriginalLanguage: STRING, "
-    "Overview: STRING, Price: DOUBLE, Revenue: DOUBLE, RunTime: BIGINT, Title: STRING, "
-    "genres: ARRAY<STRUCT<id: BIGINT, name: STRING>>>>")
+from refinery.sources.documents import feed_documents, parse_records
 
 
 @dataclass
@@ -86,8 +79,7 @@ def stream_landing_texts(spark: SparkSession, directory: str) -> DataFrame:
 
 def movie_documents_to_bronze(documents: DataFrame, source: str) -> DataFrame:
     """Bronze rows from a stream of feed documents, parsed with the declared schema."""
-    parsed = parse_documents(feed_documents(documents).select("body"), MOVIE_DOCUMENT_DDL)
-    payloads = unnest_envelope(parsed, F.col("doc.movie"), PAYLOAD)
+    payloads = parse_records(feed_documents(documents), RECORD_SCHEMA, "movie", alias=PAYLOAD)
     return payloads.select(
         F.lit(source).alias("datasource"), F.current_timestamp().alias("ingesttime"),
         PAYLOAD, F.lit(NEW).alias("status")).withColumn(

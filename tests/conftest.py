@@ -22,7 +22,8 @@ def tables_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="refinery-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="refinery-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "4g"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="refinery-tests-"))
     session.sparkContext.setLogLevel("ERROR")
