@@ -1,4 +1,4 @@
-"""Small text helpers shared by the operators, run inside Python workers."""
+"""Small text helpers shared by the operators; most run inside Python workers."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
 
 SPACE = 32
+#: Rows that a Python worker gets at once when rows are whole texts.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 #: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a
 #: space; bytes of longer characters stay.
@@ -17,6 +21,16 @@ _PLAIN = bytes(
 )
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lets the session's Python workers get at most ``BATCH_ROWS`` rows at once, for jobs on long texts.
+
+    Texts are held several times over on their way to a worker and back.
+    """
+    rows = int(spark.conf.get(_BATCH_SETTING))
+    if not 0 < rows <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def plain_words(text: str | None) -> list[bytes]:
     """Lower-case words without ASCII punctuation; no words for a null text."""
     return (text or "").encode("utf-8", "replace").translate(_PLAIN).split()
