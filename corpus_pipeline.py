@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm import decontamination, language_id, queries, repeated_text, sentencepiece_codec, simhash
+from refinery.llm.text import use_small_batches
 from refinery.session import new_run_folder
 
 #: Share of a text's letter n-grams that its language must account for.
@@ -18,6 +19,7 @@ LEAST_LANGUAGE_SCORE = 0.25
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents without letters or in none of the languages that the corpus labels."""
+    use_small_batches(spark)
     model = language_id.fit(docs)
     judged = docs.withColumn("_found", language_id.language_column(spark, model, F.col("text")))
     return judged.where((F.col("_found.lang") != language_id.UNKNOWN)
@@ -26,6 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies."""
+    use_small_batches(spark)
     groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
     kept = (groups.where("keeper").groupBy("doc_id", "fingerprint").agg(F.min("text_hash").alias("_kept"))
             .select(F.col("doc_id").alias("_id"), "_kept"))
@@ -36,6 +39,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cuts passages that repeat earlier text; documents with nothing left go."""
+    use_small_batches(spark)
     marked = repeated_text.with_repeats(docs, into="_found")
     cut = marked.withColumn("text", repeated_text.kept_text(F.col("text"), F.col("_found")))
     return (cut.where(F.col("_found").isNull() | (F.trim("text") != ""))
@@ -48,6 +52,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
     A leak is a matter of the text alone, so rows are matched by its hash: ids may be null or shared.
     """
+    use_small_batches(spark)
     hashed = docs.withColumn("_hash", F.xxhash64("text"))
     leaks = decontamination.find_leaks(hashed, queries.benchmark_items(spark, tables), doc_id="_hash")
     return hashed.join(leaks.select(F.col("doc_id").alias("_hash")).distinct(), "_hash", "left_anti").select(*docs.columns)
@@ -55,6 +60,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Adds the piece numbers that a model trains on."""
+    use_small_batches(spark)
     return sentencepiece_codec.encode_documents(docs, queries.tokenizer_model())
 
 
