@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refinery.plans import (
     budget,
+    catalogue,
     genres,
     gold,
     landing,
@@ -70,6 +71,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "movie_landing_to_silver": landing.movie_landing_to_silver,
     "tracker_landing_to_silver": landing.tracker_landing_to_silver,
     "movie_gold": gold.movie_gold,
+    "catalogue_full_run": catalogue.catalogue_full_run,
     "movie_bronze_ingest": movie_files.movie_bronze_ingest,
     "movie_schema_evolution_ingest": movie_files.movie_schema_evolution_ingest,
     "tracker_bronze_ingest": tracker.tracker_bronze_ingest,

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.operators.quality import row_count
-from refinery.plans import gold, landing, movie_files, movie_incremental, movie_reports, tracker
+from refinery.plans import catalogue, gold, landing, movie_files, movie_incremental, movie_reports, tracker
 from refinery.sources.documents import infer_schema, read_landing_texts
 from refinery.sources.tables import TableStore, read_path, read_table
 from tests.rows import T0, bronze, event, movie
@@ -146,6 +146,17 @@ def test_gold_keeps_records_without_genres_and_never_doubles(spark, tmp_path):
         assert all(r.genres is not None for r in found)
 
 
+def test_a_rerun_of_the_catalogue_leaves_every_table_as_it_was(spark, tmp_path):
+    body = ('{"movie": [{"Id": 1, "RunTime": 5, "Budget": 5.5, "genres": [{"id": 1, "name": "Drama"}]}, {"Id": 1, "RunTime": 5, '
+            '"Budget": 5.5, "genres": [{"id": 1, "name": "Drama"}]}, {"Id": 2, "RunTime": -1}, {"Id": 3}]}')
+    files = spark.createDataFrame([("x/movie_1", T0, body)], "file_path STRING, modified_at TIMESTAMP, body STRING")
+    for _ in range(2):
+        tables = catalogue.run_catalogue(TableStore(spark, str(tmp_path)), files)
+        assert {r.table_name: (r.rows, r.movies) for r in catalogue.table_report(tables).collect()} == {
+            "movie_bronze": (4, 3), "language_silver": (3, 3), "movie_silver": (2, 2), "movie_gold": (2, 2),
+            "budget_silver": (1, 1), "budget_quarantine": (1, 1), "genre_silver": (2, 1), "movie_genre_bridge": (1, 1)}
+
+
 def test_json_lines_are_appended_to_tracker_bronze(spark, tmp_path):
     lines = spark.createDataFrame([(event("7"), "f"), (event("8"), "f")], "value STRING, source_file STRING")
     lines.write.json(f"{tmp_path}/lines")
