@@ -66,18 +66,23 @@ def mark_events(bronze: DataFrame) -> DataFrame:
     return mark_by_rule(bronze, VALUE, event_outcome(), prepare=parsed_events)
 
 
-def usable_events(bronze: DataFrame) -> DataFrame:
-    """Distinct usable events over all bronze rows, whatever their status.
+def usable_rows(bronze: DataFrame) -> DataFrame:
+    """Usable events of all bronze rows, whatever their status, re-sent copies included.
 
-    Valid JSON object, clean device and a parseable time. A re-sent identical
-    value counts once. Columns: value, device_id, steps, eventtime, event_date.
+    Valid JSON object, clean device and a parseable time. Columns: value, device_id,
+    steps, eventtime, event_date.
     """
     parsed = parsed_events(bronze.select(VALUE))
     usable = parsed.where(F.col("_valid") & clean_rule() & F.col("_eventtime").isNotNull())
     return usable.select(
         VALUE, F.col("_device").try_cast("int").alias("device_id"),
         F.col("_steps").alias("steps"), F.col("_eventtime").alias("eventtime"),
-        F.col("_eventdate").alias("event_date")).dropDuplicates([VALUE])
+        F.col("_eventdate").alias("event_date"))
+
+
+def usable_events(bronze: DataFrame) -> DataFrame:
+    """The usable events, each once however often it was sent."""
+    return usable_rows(bronze).dropDuplicates([VALUE])
 
 
 def user_device(users: DataFrame) -> Column:

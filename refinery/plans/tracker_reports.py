@@ -19,7 +19,7 @@ from refinery.functions.time import seconds_between, utc_hour
 from refinery.operators.ranking import rank_first
 from refinery.operators.sequence import time_bucket, with_neighbors, with_session_start
 from refinery.operators.status import QUARANTINED, with_status
-from refinery.plans.tracker_model import VALUE, parsed_events, usable_events, user_device
+from refinery.plans.tracker_model import VALUE, parsed_events, usable_events, usable_rows, user_device
 from refinery.sources.tables import load_table
 
 BRONZE = "tracker_bronze"
@@ -151,7 +151,7 @@ def tracker_top_devices(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     """The k devices with most events (ties by smaller id) and their share of all."""
     events = _events(spark, tables_dir)
     per_device = events.groupBy("device_id").agg(F.count(F.lit(1)).alias("events"))
-    total = events.agg(F.count(F.lit(1))).scalar()
+    total = per_device.agg(F.sum("events")).scalar()
     top = rank_first([F.col("events").desc(), F.col("device_id").asc()], k, per_device)
     return top.select("rank", "device_id", "events",
                       (F.col("events") / total).cast("double").alias("share"))
@@ -162,10 +162,11 @@ def tracker_daily_devices_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
     A HyperLogLog sketch misses the 5% bound on days with a few dozen devices
     (small-range error of a couple of devices), and the (day, device) pairs are
-    few: each map task reduces its events to distinct pairs before the shuffle.
-    So the count is exact, reported in the estimate column.
+    few: each map task reduces its events to distinct pairs before the shuffle, and
+    copies of an event give the same pair. So the count is exact, reported in the
+    estimate column.
     """
-    pairs = _events(spark, tables_dir).select("event_date", "device_id").dropDuplicates()
+    pairs = usable_rows(_bronze(spark, tables_dir)).select("event_date", "device_id").dropDuplicates()
     return pairs.groupBy("event_date").agg(
         F.count(F.lit(1)).cast("double").alias("devices_estimate"))
 
