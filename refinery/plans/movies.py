@@ -10,7 +10,8 @@ The full run, step by step:
 3. The quarantined rows of that version are re-read, made positive and
    deduplicated, and appended to silver unless already there.
 4. Repaired rows become ``loaded`` in a final bronze version, so a rerun does not
-   repair them again; a rerun of the whole job changes no table.
+   repair them again; a rerun of the whole job changes no table. Only these rows are
+   written again: the marked version keeps them in a folder of their own.
 """
 
 from __future__ import annotations
@@ -81,15 +82,22 @@ class MovieRun:
     marked: DataFrame
     repaired: DataFrame
     final: DataFrame
+    #: Rows by outcome, counted while the tables were written.
+    counts: dict[str, int]
 
 
 def run_movie_job(store: TableStore, bronze: DataFrame) -> MovieRun:
     """Full run over ``bronze``; writes silver and two bronze versions in ``store``."""
+    before = store.written[SILVER]
     append_absent(store, clean_movies(bronze), SILVER, PAYLOAD)
-    marked = store.write_version(mark_runtime(bronze), BRONZE)
-    repaired = append_absent(store, repaired_movies(marked), SILVER, PAYLOAD)
-    final = store.write_version(settle_repaired(marked), BRONZE)
-    return MovieRun(store.read(SILVER), marked, repaired, final)
+    clean, rows = store.written[SILVER], store.written[BRONZE]
+    marked = store.write_open_version(mark_runtime(bronze), BRONZE, F.col("status") == QUARANTINED)
+    waiting, settled = store.read_open(BRONZE), store.written[BRONZE]
+    repaired = append_absent(store, repaired_movies(waiting), SILVER, PAYLOAD)
+    final = store.close_version(settle_repaired(waiting), BRONZE)
+    counts = {"bronze_rows": settled - rows, "quarantined_rows": store.written[BRONZE] - settled,
+              "clean_movies": clean - before, "repaired_movies": store.written[SILVER] - clean}
+    return MovieRun(store.read(SILVER), marked, repaired, final, counts)
 
 
 def with_clean_language(silver: DataFrame, dimension: DataFrame) -> DataFrame:

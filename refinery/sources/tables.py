@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,11 +79,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: str | list[str] | None = None,
                 exclude: list[str] | None = None,
                 check_schema: bool = True,
-                expected: StructType | None = None) -> str:
+                expected: StructType | None = None) -> int:
     """Write ``df`` as Parquet; optionally drop columns and partition the files.
 
     ``exclude`` names columns to drop first (missing names are ignored). Appends are
-    checked against the stored schema unless ``check_schema`` is False.
+    checked against the stored schema unless ``check_schema`` is False. Returns the
+    number of rows written, which is counted on the way to the files.
     """
     out = df.drop(*(exclude or []))
     if mode == "append" and check_schema:
@@ -93,22 +95,31 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
         # by few tasks instead of every task writing a small file per value; adaptive
         # execution splits a value that is too large for one task.
         out = out.hint("rebalance", *cols)
-    writer = out.write.mode(mode)
+    # Counted after any shuffle, in the tasks that write: a repeated map task adds nothing.
+    counted = Observation()
+    writer = out.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
-    return path
+    return counted.get["rows"]
 
 
-def register_table(spark: SparkSession, name: str, path: str,
+def register_table(spark: SparkSession, name: str, path: str | list[str],
                    partitioned: bool = False) -> None:
-    """Point catalog name ``name`` at the Parquet files in ``path``.
+    """Point catalog name ``name`` at the Parquet files in ``path``; several folders become a view.
 
     The old registration is dropped first; an external table's files survive that.
     """
     if not _NAME.match(name):
         raise ValueError(f"not a plain table name: {name!r}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    is_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+    spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {name}")
+    if not isinstance(path, str):
+        if len(path) > 1:
+            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in path)
+            spark.sql(f"CREATE VIEW {name} AS {parts}")
+            return
+        path = path[0]
     location = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {name} USING PARQUET LOCATION '{location}'")
     if partitioned:
@@ -126,6 +137,8 @@ def partition_last(schema: StructType, partition_by: str | list[str] | None) ->
 
 #: Table of a store's finished versions.
 VERSION_LOG = "finished_versions"
+#: Tells, in folder names, the rows of a version that are still to change from the others.
+OPEN = "_open"
 
 
 class TableStore:
@@ -133,14 +146,19 @@ class TableStore:
 
     ``root`` is a shared folder (object store or distributed file system). Each
     versioned write goes to ``<root>/<table>/v-<n>-<id>`` and then becomes current,
-    so a job never overwrites the files it is reading.
+    so a job never overwrites the files it is reading. A version may keep the rows that
+    are still to change in a folder of their own; the next one then shares the other folder.
+
+    ``written`` has the rows written to each table through this object.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self._current: dict[str, str] = {}
+        self.written: Counter[str] = Counter()
+        self._current: dict[str, list[str]] = {}
+        self._open: dict[str, list[str]] = {}
         self._version: dict[str, int] = {}
         self._schema: dict[str, StructType] = {}
 
@@ -165,51 +183,95 @@ class TableStore:
         into this store's folder (so a restarted job finds its own appends)."""
         if table in self._current:
             return True
-        path, version = self._newest_version(table) or (self.path(table), 0)
-        schema = stored_schema(self.spark, path)
+        folders, version = self._newest_version(table) or ([self.path(table)], 0)
+        schema = stored_schema(self.spark, folders[0])
         if schema is None:
             return False
         self._version[table] = version
-        self._current[table] = path
+        self._current[table] = folders
         self._schema[table] = schema
         return True
 
-    def _newest_version(self, table: str) -> tuple[str, int] | None:
-        """Path and number of the last version that was written to its end, if any."""
+    def _newest_version(self, table: str) -> tuple[list[str], int] | None:
+        """Folders and number of the last version that was written to its end, if any."""
         log = f"{self.root}/{VERSION_LOG}"
         if stored_schema(self.spark, log) is None:
             return None
         done = (self.spark.read.parquet(log).where(F.col("table") == table)
                 .orderBy(F.desc("version"), F.desc("written")).first())
-        return (f"{self.root}/{table}/{done.folder}", done.version) if done else None
+        return ([f"{self.root}/{table}/{folder}" for folder in done.folders], done.version) if done else None
 
     def read(self, table: str) -> DataFrame:
-        path = self._current.get(table)
-        if path is None:
+        folders = self._current.get(table)
+        if folders is None:
             raise KeyError(f"table {table} has not been written in this store")
         # Reading with the known schema also works when a write produced no files.
-        return self.spark.read.schema(self._schema[table]).parquet(path)
+        return self.spark.read.schema(self._schema[table]).parquet(*folders)
 
     def write_version(self, df: DataFrame, table: str,
                       partition_by: str | list[str] | None = None,
                       register: bool = True) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and make it current."""
+        folder = self._next_folder(table)
+        self.written[table] += write_table(df, f"{self.root}/{table}/{folder}", "overwrite", partition_by)
+        self._schema[table] = partition_last(df.schema, partition_by)
+        return self._finish_version(table, [folder], [], register, bool(partition_by))
+
+    def write_open_version(self, df: DataFrame, table: str, still_open: Column,
+                           register: bool = True) -> DataFrame:
+        """The same, with the rows for which ``still_open`` is true in a folder of their own.
+
+        :meth:`read_open` reads those rows alone and :meth:`close_version` replaces them.
+        """
+        folder = self._next_folder(table)
+        flag = F.coalesce(still_open, F.lit(False))
+        counted = Observation()
+        (df.withColumn(OPEN, flag)
+         .observe(counted, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(OPEN)).alias("open"))
+         .write.partitionBy(OPEN).parquet(f"{self.root}/{table}/{folder}"))
+        rows, waiting = counted.get["rows"], counted.get["open"]
+        self.written[table] += rows
+        self._schema[table] = df.schema
+        settled, unsettled = f"{folder}/{OPEN}=false", f"{folder}/{OPEN}=true"
+        if rows == waiting:  # a table always has a settled folder, which appends go to
+            write_table(self.spark.createDataFrame([], df.schema), f"{self.root}/{table}/{settled}")
+        return self._finish_version(table, [settled], [unsettled] if waiting else [], register)
+
+    def read_open(self, table: str) -> DataFrame:
+        """The rows that :meth:`write_open_version` put in a folder of their own."""
+        if not self._open[table]:
+            return self.spark.createDataFrame([], self._schema[table])
+        return self.spark.read.schema(self._schema[table]).parquet(*self._open[table])
+
+    def close_version(self, df: DataFrame, table: str, register: bool = True) -> DataFrame:
+        """Next version of ``table``: ``df`` in place of the open rows, all others where they are."""
+        if not self._open[table]:
+            return self.read(table)
+        start = len(f"{self.root}/{table}/")
+        kept = [path[start:] for path in self._current[table] if path not in self._open[table]]
+        folder = self._next_folder(table)
+        self.written[table] += write_table(df, f"{self.root}/{table}/{folder}")
+        return self._finish_version(table, [*kept, folder], [], register)
+
+    def _next_folder(self, table: str) -> str:
         if table not in self._version:
-            self._version[table] = (self._newest_version(table) or ("", 0))[1]
-        n = self._version[table] + 1
-        folder = f"v-{n:05d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{table}/{folder}"
-        write_table(df, path, "overwrite", partition_by)
-        # Logged only now, so that a restarted job never takes up half a version.
+            self._version[table] = (self._newest_version(table) or ([], 0))[1]
+        return f"v-{self._version[table] + 1:05d}-{uuid.uuid4().hex[:8]}"
+
+    def _finish_version(self, table: str, settled: list[str], still_open: list[str], register: bool,
+                        partitioned: bool = False) -> DataFrame:
+        """Makes written folders the current version. Logged only after the write, so that a
+        restarted job never takes up half a version."""
+        folders, n = [*settled, *still_open], self._version[table] + 1
         self.spark.range(1).select(
-            F.lit(table).alias("table"), F.lit(n).alias("version"), F.lit(folder).alias("folder"),
+            F.lit(table).alias("table"), F.lit(n).alias("version"),
+            F.array(*map(F.lit, folders)).alias("folders"),
             F.current_timestamp().alias("written")).write.mode("append").parquet(f"{self.root}/{VERSION_LOG}")
         self._version[table] = n
-        self._current[table] = path
-        self._schema[table] = partition_last(df.schema, partition_by)
+        self._current[table] = [f"{self.root}/{table}/{folder}" for folder in folders]
+        self._open[table] = [f"{self.root}/{table}/{folder}" for folder in still_open]
         if register:
-            register_table(self.spark, self.catalog_name(table), path,
-                           partitioned=bool(partition_by))
+            register_table(self.spark, self.catalog_name(table), self._current[table], partitioned)
         return self.read(table)
 
     def append(self, df: DataFrame, table: str,
@@ -220,14 +282,14 @@ class TableStore:
         ``exclude`` names columns to leave out of the table.
         """
         df = df.drop(*(exclude or []))
-        path = self._current.get(table, self.path(table))
+        folders = self._current.get(table, [self.path(table)])
         existed = table in self._current
-        write_table(df, path, "append", partition_by, check_schema=existed,
-                    expected=self._schema.get(table))
-        self._current[table] = path
+        self.written[table] += write_table(df, folders[0], "append", partition_by, check_schema=existed,
+                                           expected=self._schema.get(table))
+        self._current[table] = folders
         self._schema.setdefault(table, partition_last(df.schema, partition_by))
         if register:
-            register_table(self.spark, self.catalog_name(table), path,
+            register_table(self.spark, self.catalog_name(table), folders,
                            partitioned=bool(partition_by))
         return self.read(table)
 
@@ -240,8 +302,8 @@ class TableStore:
         for those.
         """
         path = self.path(table)
-        write_table(df, path, "overwrite", partition_by)
-        self._current[table] = path
+        self.written[table] += write_table(df, path, "overwrite", partition_by)
+        self._current[table] = [path]
         self._schema[table] = partition_last(df.schema, partition_by)
         if register:
             register_table(self.spark, self.catalog_name(table), path,

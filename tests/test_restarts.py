@@ -8,9 +8,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from refinery.plans import genres, movie_files, tracker
+from refinery.plans import genres, movie_files, movies, tracker
 from refinery.sources.tables import TableStore, stored_schema
 from refinery.streaming import jobs
+from tests.rows import bronze, movie
 
 
 @pytest.mark.parametrize("job,table", [
@@ -43,6 +44,28 @@ def test_a_new_store_finds_the_newest_finished_version(spark, tmp_path):
     assert not again.exists("letters")
 
 
+@pytest.mark.parametrize("still_open", [0, 3, 10])
+def test_only_open_rows_are_written_again(spark, tmp_path, still_open):
+    store = TableStore(spark, str(tmp_path), prefix=f"open_{still_open}_")
+    store.write_open_version(spark.range(10), "numbers", F.col("id") < still_open)
+    assert store.written["numbers"] == 10 and store.read("numbers").count() == 10
+    closed = store.close_version(store.read_open("numbers").select((F.col("id") + 100).alias("id")), "numbers")
+    expected = sorted([*range(still_open, 10), *range(100, 100 + still_open)])
+    assert store.written["numbers"] == 10 + still_open
+    again = TableStore(spark, str(tmp_path), prefix=f"open_{still_open}_")
+    assert again.exists("numbers")
+    for table in (closed, again.read("numbers"), spark.read.table(store.catalog_name("numbers"))):
+        assert sorted(r.id for r in table.collect()) == expected
+    again.append(spark.range(1), "numbers")
+    assert spark.read.table(store.catalog_name("numbers")).count() == 11
+
+
+def test_a_full_movie_run_counts_its_rows(spark, tmp_path):
+    rows = [(movie(1), "new"), (movie(1), "new"), (movie(2, runtime=-95), "new"), (movie(3, runtime=None), "new")]
+    run = movies.run_movie_job(TableStore(spark, str(tmp_path)), bronze(spark, rows))
+    assert run.counts == {"bronze_rows": 4, "quarantined_rows": 1, "clean_movies": 1, "repaired_movies": 1}
+
+
 def test_failed_reads_are_not_missing_tables(spark, tmp_path):
     (tmp_path / "broken.parquet").write_text("no Parquet file")
     with pytest.raises(Exception):
