@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.plans import (
     budget,
     catalogue,
+    corrections,
     genres,
     gold,
     landing,
@@ -72,6 +73,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "tracker_landing_to_silver": landing.tracker_landing_to_silver,
     "movie_gold": gold.movie_gold,
     "catalogue_full_run": catalogue.catalogue_full_run,
+    "movie_load_rollback": corrections.movie_load_rollback,
+    "tracker_steps_repair": corrections.tracker_steps_repair,
     "movie_bronze_ingest": movie_files.movie_bronze_ingest,
     "movie_schema_evolution_ingest": movie_files.movie_schema_evolution_ingest,
     "tracker_bronze_ingest": tracker.tracker_bronze_ingest,

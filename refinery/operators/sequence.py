@@ -102,3 +102,30 @@ def with_session_start(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = local.join(carried, on=[*keys, "_bucket"], how="left")
     return joined.select(*[F.col(c) for c in df.columns],
                          F.coalesce("_local_start", "_carried").alias(name))
+
+
+def with_nearest(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                 bucket: Column) -> DataFrame:
+    """Add ``prev_<value>``/``next_<value>``: the nearest values before and after each row
+    that are not null.
+
+    ``keys``, ``order`` and ``bucket`` are as in :func:`with_neighbors`; rows are gathered by
+    key and bucket, and only one summary row per bucket by key.
+    """
+    def latest(column: Column, part: Sequence[str], by: Sequence[Column | str]) -> Column:
+        before = Window.partitionBy(*part).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(before)
+
+    part = [*keys, "_bucket"]
+    # The following rows are the preceding ones in falling order, which needs one pass a window.
+    local = df.withColumn("_bucket", bucket).select(
+        "*", latest(F.col(value), part, order).alias("_near_before"),
+        latest(F.col(value), part, [F.desc(c) for c in order]).alias("_near_after"))
+    known = F.when(F.col(value).isNotNull(), F.struct(*order, value))
+    ends = local.groupBy(*part).agg(F.min(known).alias("_head"), F.max(known).alias("_tail"))
+    outer = ends.select(*part, latest(F.col("_tail")[value], keys, ["_bucket"]).alias("_far_before"),
+                        latest(F.col("_head")[value], keys, [F.desc("_bucket")]).alias("_far_after"))
+    return local.join(outer, on=part, how="left").select(
+        *[F.col(c) for c in df.columns],
+        F.coalesce("_near_before", "_far_before").alias(f"prev_{value}"),
+        F.coalesce("_near_after", "_far_after").alias(f"next_{value}"))
