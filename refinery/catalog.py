@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "catalogue_full_run": catalogue.catalogue_full_run,
     "movie_load_rollback": corrections.movie_load_rollback,
     "tracker_steps_repair": corrections.tracker_steps_repair,
+    "tracker_user_erasure": corrections.tracker_user_erasure,
     "movie_bronze_ingest": movie_files.movie_bronze_ingest,
     "movie_schema_evolution_ingest": movie_files.movie_schema_evolution_ingest,
     "tracker_bronze_ingest": tracker.tracker_bronze_ingest,

@@ -1,15 +1,17 @@
-"""Undoing a load day and mending step readings, on rows made up for these tests."""
+"""Undoing a load day, mending step readings and erasing a user, on rows made up for these tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
-from refinery.plans import corrections, movies
+import pytest
+
+from refinery.plans import corrections, movies, tracker
 from refinery.plans.incremental import append_absent
 from refinery.plans.movie_model import PAYLOAD, distinct_payloads, typed_movies
 from refinery.sources.tables import TableStore
-from tests.rows import T0, bronze, movie
+from tests.rows import T0, bronze, event, movie, tracker_bronze
 
 NEXT = T0 + dt.timedelta(days=1)
 
@@ -46,3 +48,19 @@ def test_negative_steps_come_from_the_nearest_good_readings(spark):
                                          "p_eventdate date")
     found = {r.value: (r.steps, r.repaired) for r in corrections.mended_steps(silver).collect()}
     assert found == {r[0]: (expected(r), True) if r[2] is not None and r[2] < 0 else (r[2], False) for r in rows}
+
+
+def test_an_erased_user_is_in_no_table(spark, tmp_path):
+    # Users, names and the cut-off line are made up for this test.
+    users = spark.createDataFrame([("u-7", "70", "Ada Example"), (" U-7", "71", ""), ("u-8", "80", "Bo Example"),
+                                   (None, None, None)], "user_id string, device_id string, name string")
+    gone = [event("70"), event(71), event(" U-7 "), event("999", name="Ada Example"), '{"name": "Ada Example", "dev']
+    kept = [event("80", name="Ada Example"), event("999"), event(None), "no JSON", None]
+    rows = tracker_bronze(spark, [(value, "new") for value in [*gone, *kept, *kept]])
+    store = TableStore(spark, str(tmp_path), prefix="erasure_")
+    left = corrections.erase_user(store, {tracker.BRONZE: rows}, users, "u-7 ")
+    assert sorted(map(str, (r.value for r in left.collect()))) == sorted(map(str, [*kept, *kept]))
+    assert {r.user_id for r in store.read(tracker.USERS).collect()} == {"u-8", None}
+    assert corrections.without_user(left, users, "u-7").count() == 2 * len(kept)
+    with pytest.raises(ValueError):
+        corrections.erase_user(store, {tracker.BRONZE: rows}, users, "u-8")
