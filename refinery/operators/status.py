@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.operators.keys import join_on_record
+from refinery.operators.keys import DIGEST, HASH, join_on_digest, with_digest
 
 NEW, LOADED, QUARANTINED = "new", "loaded", "quarantined"
 
@@ -43,6 +43,7 @@ def merge_status(target: DataFrame, outcomes: DataFrame, key: str,
 
     Statuses are reduced as small integer codes, so the reduction is a hash
     aggregate with a map-side partial step: a hot key costs one row per map task.
+    Keys are reduced and joined by their digests, so no outcome's record is shuffled.
     The join is an equi-join that adaptive execution may turn into a broadcast
     when the measured outcome side is small, and whose skewed target partitions
     it splits.
@@ -51,19 +52,18 @@ def merge_status(target: DataFrame, outcomes: DataFrame, key: str,
     code = F.array_position(names, F.col(new_status)).cast("int")
     checked = F.when(code > 0, code).otherwise(
         F.raise_error(F.concat(F.lit("unknown status: "), F.col(new_status))).cast("int"))
-    resolved = (outcomes
-                .where(F.col(key).isNotNull() & F.col(new_status).isNotNull())
-                .select(key, checked.alias("_code"))
-                .groupBy(key)
-                .agg(F.min("_code").alias("_lo"), F.max("_code").alias("_hi")))
+    resolved = (with_digest(outcomes.where(F.col(key).isNotNull() & F.col(new_status).isNotNull()), key)
+                .select(HASH, DIGEST, checked.alias("_code"))
+                .groupBy(DIGEST)
+                .agg(F.min(HASH).alias(HASH), F.min("_code").alias("_lo"), F.max("_code").alias("_hi")))
     resolved = resolved.select(
-        key,
+        HASH, DIGEST,
         F.when(F.col("_lo") != F.col("_hi"),
                F.raise_error(F.concat(F.lit("conflicting statuses for one key: "),
                                       F.element_at(names, F.col("_lo")), F.lit(" / "),
                                       F.element_at(names, F.col("_hi")))))
         .otherwise(F.element_at(names, F.col("_lo"))).cast("string").alias("_merged_status"))
-    joined = join_on_record(target, resolved, key, how="left")
+    joined = join_on_digest(with_digest(target, key), resolved, how="left")
     cols = [F.coalesce(F.col("_merged_status"), F.col(status)).alias(status)
             if c == status else F.col(c) for c in target.columns]
     return joined.select(*cols)

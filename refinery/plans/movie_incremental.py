@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.time import utc_date
 from refinery.operators.status import LOADED, NEW, mark_by_rule, merge_status, with_status
-from refinery.operators.keys import join_on_record
+from refinery.operators.keys import join_on_record, row_differences
 from refinery.plans.incremental import append_absent
 from refinery.plans.movie_model import (
     PAYLOAD,
@@ -169,8 +169,7 @@ def movie_silver_rerun_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  ("movie_bronze", bronze_before, second.final)):
         after = after.select(*before.columns)
         b, a = _fingerprint(before).first(), _fingerprint(after).first()
-        removed = before.exceptAll(after).count()
-        added = after.exceptAll(before).count()
+        removed, added = row_differences(before, after)
         results.append((table, b["rows"], a["rows"], str(b["checksum"]), str(a["checksum"]),
                         removed, added, removed == 0 and added == 0))
     schema = ("table string, rows_before bigint, rows_after bigint, checksum_before string, "
