@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from refinery.plans import budget, genres, language, movie_incremental, movies
 from tests.rows import bronze, movie, write_tables
@@ -103,6 +104,15 @@ def test_payload_join_multiplies_copies(spark, folder):
     assert genres.genre_payload_join(spark, folder).count() == 2 * 2 * 2
 
 
+def test_pairs_of_a_hot_payload_are_dealt_to_all_cores(spark):
+    rows = bronze(spark, [(movie(1), "new")] * 200)
+    pairs = genres.payload_join_rows(rows)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(per_task) == 200 * 200
+    assert len(per_task) > 2 * cores and max(per_task) < 200 * 200 / cores
+
+
 def test_language_kept_as_delivered(spark, folder):
     rows = [(movie(1, language="EN "), "new"), (movie(1, language="EN "), "new"),
             (movie(2, language=None), "new")]
