@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.time import utc_date
 from refinery.operators.status import LOADED, NEW, mark_by_rule, merge_status, with_status
-from refinery.operators.keys import join_on_record, row_differences
+from refinery.operators.keys import DIGEST, join_on_record, row_differences, with_digest
 from refinery.plans.incremental import append_absent
 from refinery.plans.movie_model import (
     PAYLOAD,
@@ -35,6 +35,8 @@ DAY = "run_date"
 DAY_ROWS = "movie_replay_rows"
 DAY_SILVER = "movie_replay_silver"
 REPLAYED = "movie_replayed"
+#: Rows in a staged file. A run reads a file in one task, so a large day needs several.
+ROWS_PER_FILE = 5_000
 
 
 def seed_silver(store: TableStore, bronze: DataFrame) -> DataFrame:
@@ -81,12 +83,12 @@ def stage_replay(store: TableStore, bronze: DataFrame) -> None:
         store.append(typed_movies(loaded).withColumn(DAY, F.lit(None).cast("date")), SILVER, register=False)
     new = new_movies(bronze).withColumn(DAY, utc_date("ingesttime"))
     if not store.exists(DAY_ROWS):
-        store.write_version(new, DAY_ROWS, partition_by=DAY, register=False)
+        store.write_version(new, DAY_ROWS, partition_by=DAY, register=False, rows_per_file=ROWS_PER_FILE)
     if not store.exists(DAY_SILVER):
         first = new.where(field("RunTime").isNotNull()).groupBy(PAYLOAD).agg(F.min(DAY).alias(DAY))
         fresh = join_on_record(first, loaded, PAYLOAD, how="left_anti")
         store.write_version(typed_movies(fresh, runtime=repaired_runtime(), keep=[DAY]), DAY_SILVER,
-                            partition_by=DAY, register=False)
+                            partition_by=DAY, register=False, rows_per_file=ROWS_PER_FILE)
 
 
 def replay_by_day(store: TableStore, bronze: DataFrame, until: dt.date | None = None) -> None:
@@ -133,7 +135,7 @@ def replay_report(new: DataFrame, silver: DataFrame) -> DataFrame:
     inputs = new.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("new_rows"),
         F.count_if(field("RunTime").isNull()).alias("left_new"))
-    candidates = (new.where(field("RunTime").isNotNull()).select("run_date", PAYLOAD)
+    candidates = (with_digest(new.where(field("RunTime").isNotNull()), PAYLOAD).select("run_date", DIGEST)
                   .dropDuplicates().groupBy("run_date").agg(F.count(F.lit(1)).alias("_cand")))
     appended = (silver.where(F.col("run_date").isNotNull()).groupBy("run_date")
                 .agg(F.count(F.lit(1)).alias("appended")))

@@ -163,3 +163,15 @@ def test_generated_payload_pairs_equal_the_join(spark, table_set):
     generated = Counter(map(tuple, genres.payload_join_rows(bronze).collect()))
     joined = Counter(map(tuple, genres.genre_payload_join_by_join(bronze).collect()))
     assert generated == joined
+
+
+def test_a_large_load_day_is_replayed_by_many_tasks(spark, folder, monkeypatch):
+    from refinery.sources.tables import TableStore
+
+    monkeypatch.setattr(movie_incremental, "ROWS_PER_FILE", 10)
+    store = TableStore(spark, folder)
+    movie_incremental.replay_by_day(store, bronze(spark, [(movie(i), "new") for i in range(35)]))
+    for table in (movie_incremental.DAY_ROWS, movie_incremental.DAY_SILVER):
+        assert store.read(table).count() == 35 and len(store.read(table).inputFiles()) >= 4
+    report = movie_incremental.replay_report(store.read(movie_incremental.DAY_ROWS), store.read("movie_silver"))
+    assert [tuple(r)[1:] for r in report.collect()] == [(35, 35, 0, 0)]
